@@ -52,7 +52,7 @@ def warm_rows(
     out = scoring
     for key in keys:
         out = out.join(distinct_keys(training, key), key, "left_semi")
-    return out
+    return out.select(*scoring.columns)
 
 
 def flag_unseen(
@@ -67,4 +67,5 @@ def flag_unseen(
         flag = "cold_" + key.removesuffix("_id")
         seen = distinct_keys(training, key).withColumn("_seen", F.lit(True))
         out = out.join(seen, key, "left").withColumn(flag, F.col("_seen").isNull()).drop("_seen")
-    return out
+    flags = [c for c in out.columns if c not in scoring.columns]
+    return out.select(*scoring.columns, *flags)
