@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BOM = "﻿"
 
@@ -22,8 +23,15 @@ BOM = "﻿"
 INTEGER_RE = r"^[+-]?[0-9]+$"
 DECIMAL_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
-# The declared layout of a ratings.dat line, used to type the four fields.
-RATINGS_LINE_SCHEMA = "user_id BIGINT, item_id BIGINT, rating DOUBLE, ts BIGINT"
+# The declared layout of a ratings.dat line: four fields, their names and types.
+RATINGS_LINE_SCHEMA = T.StructType(
+    [
+        T.StructField("user_id", T.LongType()),
+        T.StructField("item_id", T.LongType()),
+        T.StructField("rating", T.DoubleType()),
+        T.StructField("ts", T.LongType()),
+    ]
+)
 
 RATINGS_MEMBER = "ratings.dat"
 MOVIES_MEMBER = "movies.dat"
@@ -40,8 +48,15 @@ def clean_rating_line(line: Column) -> Column:
 
 
 def typed_rating_fields(clean: Column) -> Column:
-    """The cleaned line read with the declared four-field schema (a struct)."""
-    return F.from_csv(clean, RATINGS_LINE_SCHEMA, {"sep": "::", "mode": "PERMISSIVE"})
+    """The cleaned line read with the declared four-field schema (a struct).
+
+    Each ``::`` field is cast to its declared type; a value that does not fit
+    (a 20-digit id, say) becomes NULL rather than failing the job.
+    """
+    fields = F.split(clean, "::", -1)
+    return F.struct(
+        *[F.get(fields, i).try_cast(f.dataType).alias(f.name) for i, f in enumerate(RATINGS_LINE_SCHEMA.fields)]
+    )
 
 
 def rejection_reason(clean: Column, typed: Column) -> Column:
