@@ -12,8 +12,10 @@ send every row of a stratum (a quarter of the table) to one task. Instead:
 2. each row gets a hash bucket from the leading hex digits of its md5, and a
    small ``(stratum, bucket)`` count table finds, per stratum, the bucket where
    the running count crosses the quota;
-3. rows in earlier buckets are held out, rows in later buckets are not, and
-   only the rows of the (at most one per stratum) boundary bucket are ranked.
+3. only the rows of the (at most one per stratum) boundary bucket are ranked,
+   to find the last held-out (hash, id) key of each stratum;
+4. labelling is then a per-row comparison with those few keys: earlier buckets
+   are held out, later ones are not, the boundary bucket up to its key.
 
 The bucket count grows with the data so a boundary bucket stays small.
 """
@@ -67,7 +69,12 @@ def stratified_holdout(
     value_col: str = "rating",
     id_col: str = "rating_id",
 ) -> DataFrame:
-    """Adds ``stratum`` (int, 1 = lowest) and ``holdout`` (boolean) to every row of ``df``."""
+    """Adds ``stratum`` (int, 1 = lowest) and ``holdout`` (boolean) to every row of ``df``.
+
+    The returned plan is a pure per-row projection of ``df``: the small
+    aggregates above fix, per stratum, a boundary bucket and the last held-out
+    (hash, id) key inside it, so labelling needs no shuffle, window or union.
+    """
     frac = as_fraction(p)
     cuts, n_rows = quantile_cuts(df, value_col)
     digits = bucket_digits(n_rows)
@@ -77,27 +84,39 @@ def stratified_holdout(
         .withColumn("_bucket", F.conv(F.substring("_h", 1, digits), 16, 10).cast("long"))
     )
     boundaries = boundary_buckets(base, frac)
+    last_keys = boundary_last_keys(base, boundaries, id_col)
+    holdout = F.lit(False)
+    for s, (b, _) in boundaries.items():
+        h_last, id_last = last_keys[s]
+        inside = (F.col("_h") < F.lit(h_last)) | ((F.col("_h") == F.lit(h_last)) & (F.col(id_col) <= F.lit(id_last)))
+        holdout = holdout | (
+            (F.col("stratum") == s) & ((F.col("_bucket") < b) | ((F.col("_bucket") == b) & inside))
+        )
+    return base.withColumn("holdout", holdout).drop("_h", "_bucket")
+
+
+def boundary_last_keys(base: DataFrame, boundaries: dict[int, tuple[int, int]], id_col: str) -> dict[int, tuple[str, int]]:
+    """Per stratum, the (hash, id) of the last row held out from its boundary bucket.
+
+    Only the boundary buckets' rows are ranked; one row per stratum comes back.
+    """
     if not boundaries:
-        return base.withColumn("holdout", F.lit(False)).drop("_h", "_bucket")
-
+        return {}
     in_boundary = F.lit(False)
-    below = F.lit(False)
     need = None
     for s, (b, k) in boundaries.items():
         in_s = F.col("stratum") == s
         in_boundary = in_boundary | (in_s & (F.col("_bucket") == b))
-        below = below | (in_s & (F.col("_bucket") < b))
-        need = (F.when(in_s, F.lit(k)) if need is None else need.when(in_s, F.lit(k)))
-
-    rest = base.where(~in_boundary).withColumn("holdout", below)
+        need = F.when(in_s, F.lit(k)) if need is None else need.when(in_s, F.lit(k))
     w = Window.partitionBy("stratum").orderBy("_h", id_col)
-    edge = (
+    rows = (
         base.where(in_boundary)
+        .select("stratum", "_h", id_col)
         .withColumn("_rn", F.row_number().over(w))
-        .withColumn("holdout", F.col("_rn") <= need)
-        .drop("_rn")
+        .where(F.col("_rn") == need)
+        .collect()
     )
-    return rest.unionByName(edge).drop("_h", "_bucket")
+    return {int(r["stratum"]): (r["_h"], int(r[id_col])) for r in rows}
 
 
 def bucket_digits(n_rows: int) -> int:

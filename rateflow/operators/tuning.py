@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from rateflow.functions.columns import null_safe_rmse
 from rateflow.operators.effects import global_mean
-from rateflow.operators.joins import lookup_join, warm_rows
+from rateflow.operators.joins import lookup_join
 from rateflow.sources.sinks import write_table
 
 # Penalties tried by default: 0, 0.25, 0.5, ..., 10 (41 values).
@@ -111,21 +111,57 @@ def kfold_lambda_sweep(
     Fold f is ``pmod(rating_id, k)`` unless ``fold_col`` names a fold column. For
     each fold the model is fitted on the other folds with their own mean, and the
     fold's rows whose item and user occur in those folds are scored.
+
+    All k models are fitted in one plan: every row is repeated once for each of
+    the k - 1 models it trains (tagged ``_f``), so per-fold item sums, per-fold
+    user sums (one column per lambda) and per-fold errors are single aggregates
+    keyed by the fold, instead of k passes over the data.
     """
     fold = F.col(fold_col) if fold_col else F.pmod(F.col("rating_id"), F.lit(k))
-    data = dev.select("rating_id", "user_id", "item_id", "rating", fold.cast("int").alias("_fold"))
+    data = dev.select("user_id", "item_id", "rating", fold.cast("int").alias("_fold"))
+    if work_dir:
+        data = write_table(data, f"{work_dir}/folds")
+    others = F.filter(F.sequence(F.lit(0), F.lit(k - 1)), lambda f: f != F.col("_fold"))
+    train = data.select("user_id", "item_id", "rating", F.explode(others).alias("_f"))
+    means = {int(r["_f"]): float(r["mu"]) for r in train.groupBy("_f").agg(F.avg("rating").alias("mu")).collect()}
+    mu = None
+    for f, value in means.items():
+        mu = F.when(F.col("_f") == f, F.lit(value)) if mu is None else mu.when(F.col("_f") == f, F.lit(value))
+    train = train.withColumn("_mu", mu)
+    stats = train.groupBy("_f", "item_id").agg(
+        F.sum(F.col("rating") - F.col("_mu")).alias("_s_i"), F.count(F.lit(1)).alias("_n_i")
+    )
     if work_dir:
-        data = write_table(data, f"{work_dir}/folds", partition_by=["_fold"])
-    curves = []
-    for f in range(k):
-        train_f = data.where(F.col("_fold") != f)
-        test_f = warm_rows(data.where(F.col("_fold") == f), train_f)
-        sub = f"{work_dir}/fold{f}" if work_dir else None
-        curves.append(lambda_sweep(train_f, test_f, None, lambdas, sub).withColumn("_fold", F.lit(f)))
-    all_curves = curves[0]
-    for c in curves[1:]:
-        all_curves = all_curves.unionByName(c)
-    mean = all_curves.groupBy("reg_lambda").agg(F.avg("rmse").alias("mean_rmse"))
+        stats = write_table(stats, f"{work_dir}/fold_item_sums")
+    n_stats = stats.count()
+    lam = [F.lit(float(x)) for x in lambdas]
+    with_items = lookup_join(train, stats, ["_f", "item_id"], "inner", dim_rows=n_stats)
+    user_sums = with_items.groupBy("_f", "user_id").agg(
+        F.count(F.lit(1)).alias("_n_u"),
+        *[
+            F.sum(F.col("rating") - F.col("_mu") - F.col("_s_i") / (F.col("_n_i") + lam[j])).alias(f"_r{j}")
+            for j in range(len(lambdas))
+        ],
+    )
+    # A fold's scored rows are its rows whose item and user both have fitted sums.
+    test = data.withColumnRenamed("_fold", "_f").withColumn("_mu", mu)
+    scored = lookup_join(test, stats, ["_f", "item_id"], "inner", dim_rows=n_stats).join(
+        user_sums, ["_f", "user_id"], "inner"
+    )
+    errors = scored.groupBy("_f").agg(
+        *[
+            null_safe_rmse(
+                "rating",
+                F.col("_mu") + F.col("_s_i") / (F.col("_n_i") + lam[j]) + F.col(f"_r{j}") / (F.col("_n_u") + lam[j]),
+            ).alias(f"_e{j}")
+            for j in range(len(lambdas))
+        ]
+    )
+    rows = F.array(
+        *[F.struct(F.lit(float(x)).alias("reg_lambda"), F.col(f"_e{j}").alias("rmse")) for j, x in enumerate(lambdas)]
+    )
+    curves = errors.select("_f", F.inline(rows))
+    mean = curves.groupBy("reg_lambda").agg(F.avg("rmse").alias("mean_rmse"))
     # One row per grid value: a bounded table, so a global window is fine here.
     order = Window.orderBy(F.col("mean_rmse").asc_nulls_last(), F.col("reg_lambda").asc())
     return mean.withColumn("best", F.row_number().over(order) == 1).select(

@@ -38,6 +38,19 @@ def write_table(
     return back.select(*[back[f.name].cast(f.dataType).alias(f.name) for f in df.schema.fields])
 
 
+def spread_if_narrow(df: DataFrame, path: str) -> DataFrame:
+    """``df`` itself, or - when it has fewer partitions than the cluster has cores,
+    as with one large unsplittable input file - a copy written in that many files.
+
+    Jobs that scan their input several times then run every scan in parallel.
+    Inputs that already arrive in many partitions are never copied.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return write_table(df.repartition(cores), path)
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Human-readable copy of a small report (header row, overwrite)."""
     df.write.mode("overwrite").option("header", True).csv(path)
