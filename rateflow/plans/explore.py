@@ -17,7 +17,7 @@ from rateflow.operators import profile as P
 from rateflow.operators.joins import lookup_join
 from rateflow.operators.ranking import global_position
 from rateflow.session import new_work_dir
-from rateflow.sources.sinks import write_table
+from rateflow.sources.sinks import spread_if_narrow, write_table
 from rateflow.sources.tables import read_movies, read_ratings
 
 GRADE_LIST_SQL = ", ".join(str(g) for g in GRADES)
@@ -234,13 +234,17 @@ FROM ({RATINGS_PER_GENRE_SQL})
 """
 
 
-def genre_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    """All genres ranked by number of rating rows."""
-    per_genre = G.ratings_per_genre(*_tables(spark, folder))
+def _genre_ranking(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    per_genre = G.ratings_per_genre(ratings, movies)
     ranked = global_position(per_genre, [F.col("n").desc(), F.col("genre").asc_nulls_last()])
     return ranked.select("pos", "genre", "n")
 
 
+def genre_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """All genres ranked by number of rating rows."""
+    return _genre_ranking(*_tables(spark, folder))
+
+
 RATINGS_PER_YEAR_SQL = f"""
 SELECT rating_year, count(*) AS n FROM ({GENRE_LEVEL_TABLE_SQL}) GROUP BY rating_year
 """
@@ -259,10 +263,14 @@ WHERE rank <= 10
 """
 
 
+def _top_n_per_group(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    counts = G.counts_per_genre_item(ratings, movies)
+    return P.top_n_per_group(counts, "genre", 10).select("genre", "item_id", "n", "rank")
+
+
 def top_n_per_group(spark: SparkSession, folder: str) -> DataFrame:
     """Within each genre, the ten most rated items, ties at the edge kept."""
-    counts = G.counts_per_genre_item(*_tables(spark, folder))
-    return P.top_n_per_group(counts, "genre", 10).select("genre", "item_id", "n", "rank")
+    return _top_n_per_group(*_tables(spark, folder))
 
 
 APPROX_QUANTILE_PROBS = (0.0, 0.25, 0.5, 0.75, 1.0)
@@ -288,24 +296,24 @@ def approx_rating_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return row.select(F.inline(values))
 
 
-# Report name -> builder, in the order the exploration job writes them.
+# Report name -> builder over (ratings, movies), in the order the exploration job writes them.
 REPORTS = {
-    "row_count": row_count,
-    "distinct_counts": distinct_counts,
-    "rating_profile": rating_profile,
-    "ratings_per_item": ratings_per_item,
-    "rating_distribution": rating_distribution,
-    "item_id_histogram": item_id_histogram,
-    "ratings_per_user": ratings_per_user,
-    "users_below_cap": users_below_cap,
-    "top_rating_values": top_rating_values,
-    "top_items": top_items,
-    "ratings_per_genre": ratings_per_genre,
-    "genre_ranking": genre_ranking,
-    "ratings_per_year": ratings_per_year,
-    "top_n_per_group": top_n_per_group,
-    "top_titles": top_titles,
-    "preview_rows": preview_rows,
+    "row_count": lambda r, m: P.row_count(r),
+    "distinct_counts": lambda r, m: P.distinct_counts(r),
+    "rating_profile": lambda r, m: P.rating_profile(r),
+    "ratings_per_item": P.ratings_per_item,
+    "rating_distribution": lambda r, m: P.rating_distribution(r),
+    "item_id_histogram": lambda r, m: P.item_id_histogram(r),
+    "ratings_per_user": lambda r, m: P.ratings_per_user(r),
+    "users_below_cap": lambda r, m: P.users_below_cap(r),
+    "top_rating_values": lambda r, m: P.top_rating_values(r),
+    "top_items": P.top_items,
+    "ratings_per_genre": G.ratings_per_genre,
+    "genre_ranking": lambda r, m: _genre_ranking(r, m),
+    "ratings_per_year": G.ratings_per_year,
+    "top_n_per_group": lambda r, m: _top_n_per_group(r, m),
+    "top_titles": P.top_titles,
+    "preview_rows": P.preview_rows,
 }
 
 REPORT_SQL = {
@@ -333,10 +341,16 @@ EXPLORE_RATINGS_SQL = "\nUNION ALL\n".join(
 
 
 def explore_ratings(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Writes every profile and genre report and returns (report, n_rows) per report."""
+    """Writes every profile and genre report and returns (report, n_rows) per report.
+
+    The ratings table is read once (and spread over all cores if it arrives as too
+    few partitions); every report is then an aggregate over it.
+    """
     out_dir = out_dir or new_work_dir(spark, "explore_ratings")
+    ratings, movies = _tables(spark, folder)
+    ratings = spread_if_narrow(ratings, f"{out_dir}/_ratings")
     rows = []
     for name, build in REPORTS.items():
-        written = write_table(build(spark, folder), f"{out_dir}/{name}")
+        written = write_table(build(ratings, movies), f"{out_dir}/{name}")
         rows.append((name, written.count()))
     return spark.createDataFrame(rows, "report STRING, n_rows BIGINT")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rateflow.operators.joins import lookup_join
 from rateflow.session import new_work_dir
 from rateflow.sources import lines as L
-from rateflow.sources.sinks import write_table
+from rateflow.sources.sinks import spread_if_narrow, write_table
 from rateflow.sources.tables import read_raw_lines
 
 INGEST_COLUMNS = ("archive", "line_no", "user_id", "item_id", "rating", "ts", "title", "genres")
@@ -35,6 +35,7 @@ def join_catalogue(ratings: DataFrame, items: DataFrame) -> DataFrame:
 
 def load_archives(raw_lines: DataFrame, out_dir: str) -> DataFrame:
     """Parse, join, quarantine and write; returns the rows read back from ``out_dir``."""
+    raw_lines = spread_if_narrow(raw_lines, f"{out_dir}/_lines")
     write_table(L.bad_lines(raw_lines), f"{out_dir}/quarantine", partition_by=["archive"],
                 replace_partitions_only=True)
     joined = join_catalogue(L.parse_ratings(raw_lines), catalogue(raw_lines))

@@ -16,21 +16,30 @@ from pyspark.sql import SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
+def _context(spark: SparkSession):
+    """The SparkContext, or None for a session that has none (a remote client)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def work_root(spark: SparkSession) -> str:
     """Shared folder for this library's intermediate tables."""
+    sc = _context(spark)
     root = spark.conf.get(CHECKPOINT_KEY, None)
+    if not root and sc is not None:
+        root = sc.getConf().get(CHECKPOINT_KEY, None)
     if not root:
-        root = spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
-    if not root:
-        master = spark.sparkContext.master or ""
+        master = (sc.master if sc is not None else "") or ""
         if not master.startswith("local"):
             raise RuntimeError(
                 f"{CHECKPOINT_KEY} is unset; point it at a folder every executor can reach"
             )
         root = tempfile.mkdtemp(prefix="rateflow-")
         spark.conf.set(CHECKPOINT_KEY, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if sc is not None and sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 

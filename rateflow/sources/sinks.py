@@ -45,8 +45,12 @@ def spread_if_narrow(df: DataFrame, path: str) -> DataFrame:
     Jobs that scan their input several times then run every scan in parallel.
     Inputs that already arrive in many partitions are never copied.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    if partitions >= cores:
         return df
     return write_table(df.repartition(cores), path)
 
