@@ -36,7 +36,7 @@ def residual_factors(
     base: EffectsModel,
     rank: int = 10,
     max_iter: int = 10,
-    reg_param: float = 0.1,
+    reg_param: float = 0.5,
     seed: int = 1,
 ) -> DataFrame:
     """``test`` rows with ``pred_base`` (additive model) and ``pred`` (plus factors)."""
