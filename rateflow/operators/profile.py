@@ -130,7 +130,3 @@ def top_n_per_group(counts: DataFrame, group: str, k: int = 10) -> DataFrame:
     """Rows of (group, item_id, n) ranked by n within each group, rank <= k, ties kept."""
     return rank_within(counts, [group], [F.col("n").desc()], k)
 
-
-def ranked_positions(df: DataFrame, order: list) -> DataFrame:
-    """``pos`` over a whole table in ``order`` (used for the genre ranking)."""
-    return global_position(df, order)

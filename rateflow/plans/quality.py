@@ -82,13 +82,18 @@ WRITE_RESULTS_SQL = "SELECT rating_id, user_id, item_id, rating, ts, loaded_at F
 
 
 # ----------------------------------------------------------------- reports
+def check_ratings(ratings: DataFrame, movies: DataFrame, out_dir: str) -> DataFrame:
+    """Writes every rating with its ``problem`` under ``out_dir``, partitioned into the
+    clean rows and the quarantine, and returns the written table."""
+    labeled = problem_of(ratings, movies).withColumn("quarantined", F.col("problem").isNotNull())
+    return write_table(labeled, f"{out_dir}/checked", partition_by=["quarantined"])
+
+
 def validate_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """(rating_id, problem) for every rating; clean rows and the quarantine are written."""
-    labeled = problem_of(read_ratings(spark, folder), read_movies(spark, folder))
-    labeled = labeled.withColumn("quarantined", F.col("problem").isNotNull())
-    written = write_table(labeled, f"{new_work_dir(spark, 'validate_ratings')}/checked",
-                          partition_by=["quarantined"])
-    return written.select("rating_id", "problem")
+    checked = check_ratings(read_ratings(spark, folder), read_movies(spark, folder),
+                            new_work_dir(spark, "validate_ratings"))
+    return checked.select("rating_id", "problem")
 
 
 def clean_and_quarantine(checked: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -54,7 +54,3 @@ def spread_if_narrow(df: DataFrame, path: str) -> DataFrame:
         return df
     return write_table(df.repartition(cores), path)
 
-
-def write_csv(df: DataFrame, path: str) -> None:
-    """Human-readable copy of a small report (header row, overwrite)."""
-    df.write.mode("overwrite").option("header", True).csv(path)

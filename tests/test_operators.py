@@ -8,7 +8,7 @@ from rateflow.operators import genres as G
 from rateflow.operators import profile as P
 from rateflow.operators.joins import flag_unseen, lookup_join
 from rateflow.operators.ranking import global_position, rank_within, top_k
-from rateflow.plans.quality import dedupe, problem_of
+from rateflow.plans.quality import check_ratings, clean_and_quarantine, dedupe, problem_of
 
 RATINGS = "rating_id BIGINT, user_id BIGINT, item_id BIGINT, rating DOUBLE, ts BIGINT"
 MOVIES = "item_id BIGINT, title STRING, genres STRING"
@@ -116,3 +116,15 @@ def test_lookup_join_without_broadcast_gives_same_rows(spark, n):
     movies = spark.createDataFrame([(1, "t", "A")], MOVIES)
     out = lookup_join(facts, movies, "item_id", "left", max_broadcast_rows=n)
     assert sorted((r["rating_id"], r["title"]) for r in out.collect()) == [(1, "t"), (2, None)]
+
+
+def test_clean_rows_and_quarantine_partition_the_table(spark, scratch_dir):
+    movies = spark.createDataFrame([(1, "t", "A")], MOVIES)
+    rows = [(1, 1, 1, 4.0, 5), (2, 1, 1, None, 5), (3, 1, 2, 3.0, 5)]
+    ratings = spark.createDataFrame(rows, RATINGS).withColumn("loaded_at", F.current_timestamp())
+    clean, quarantine = clean_and_quarantine(check_ratings(ratings, movies, scratch_dir))
+    assert [r["rating_id"] for r in clean.collect()] == [1]
+    assert sorted((r["rating_id"], r["problem"]) for r in quarantine.collect()) == [
+        (2, "null_rating"), (3, "unknown_item")
+    ]
+    assert set(clean.columns) == {"rating_id", "user_id", "item_id", "rating", "ts", "loaded_at"}

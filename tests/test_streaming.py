@@ -6,6 +6,7 @@ import pytest
 from conftest import folder, normalize
 
 from rateflow.plans.ingest import load_archives
+from rateflow.sources.lines import bad_lines
 from rateflow.sources.tables import read_movies, read_ratings, read_raw_lines
 from rateflow.streaming import archive_stream, ratings_stream
 from rateflow.streaming.progress import run_to_end
@@ -94,3 +95,5 @@ def test_archive_stream_matches_batch_load(spark, scratch_dir):
     got = archive_stream.current_archive_table(spark, state)
     batch = load_archives(raw, os.path.join(scratch_dir, "batch"))
     assert normalize(got.collect()) == normalize(batch.collect())
+    quarantined = archive_stream.current_quarantine(spark, state)
+    assert normalize(quarantined.collect()) == normalize(bad_lines(raw).collect())
