@@ -128,3 +128,18 @@ def test_clean_rows_and_quarantine_partition_the_table(spark, scratch_dir):
         (2, "null_rating"), (3, "unknown_item")
     ]
     assert set(clean.columns) == {"rating_id", "user_id", "item_id", "rating", "ts", "loaded_at"}
+
+
+def test_sink_overwrites_and_keeps_microseconds(spark, scratch_dir):
+    from datetime import datetime
+
+    from rateflow.sources.sinks import write_table
+
+    rows = [(1, datetime(2001, 2, 3, 4, 5, 6, 789012)), (1, datetime(2001, 2, 3, 4, 5, 6, 789012))]
+    df = spark.createDataFrame(rows, "rating_id BIGINT, loaded_at TIMESTAMP")
+    path = f"{scratch_dir}/table"
+    write_table(df, path)
+    again = write_table(df, path)
+    got = again.collect()
+    assert len(got) == 2
+    assert got[0]["loaded_at"].microsecond == 789012
