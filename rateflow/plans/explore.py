@@ -349,8 +349,9 @@ def explore_ratings(spark: SparkSession, folder: str, out_dir: str | None = None
     out_dir = out_dir or new_work_dir(spark, "explore_ratings")
     ratings, movies = _tables(spark, folder)
     ratings = spread_if_narrow(ratings, f"{out_dir}/_ratings")
-    rows = []
+    counts = None
     for name, build in REPORTS.items():
         written = write_table(build(ratings, movies), f"{out_dir}/{name}")
-        rows.append((name, written.count()))
-    return spark.createDataFrame(rows, "report STRING, n_rows BIGINT")
+        count = written.agg(F.lit(name).alias("report"), F.count(F.lit(1)).alias("n_rows"))
+        counts = count if counts is None else counts.unionByName(count)
+    return counts

@@ -270,7 +270,7 @@ def split_report(spark: SparkSession, folder: str) -> DataFrame:
 def global_mean(spark: SparkSession, folder: str) -> DataFrame:
     """(mu): the mean train rating."""
     m = run(spark, folder, "global_mean")
-    return spark.createDataFrame([(m.mu,)], "mu DOUBLE")
+    return m.train.agg(F.avg("rating").cast("double").alias("mu"))
 
 
 def item_effects(spark: SparkSession, folder: str) -> DataFrame:
