@@ -3,7 +3,8 @@
 ``item counts``: a stateful streaming aggregation (state in the checkpoint's
 state store) emits, per micro-batch, the items whose count changed with their
 full current count and rating sum (update mode). Each batch is appended as a
-versioned slice; the current table is the newest slice of every item.
+versioned slice; the current table is the newest slice of every item. Periodic
+snapshots of the current table bound how much of that log a reader scans.
 
 ``effects``: shrunk item and user effects need the final item effects inside
 the user sums, so they cannot be updated in place. Each micro-batch instead
@@ -56,27 +57,64 @@ def ratings_stream(
     return reader.parquet(source_dir)
 
 
-def start_item_counts(ratings: DataFrame, state_dir: str, available_now: bool = True) -> StreamingQuery:
-    """Starts the running per-item count and rating sum of graded ratings."""
+# Micro-batches between snapshots of the running item counts.
+COMPACT_EVERY = 50
+
+
+def _write_item_slice(df: DataFrame, batch_id: int, state_dir: str, compact_every: int) -> None:
+    write_batch(df, f"{state_dir}/item_counts", batch_id)
+    if compact_every and batch_id % compact_every == compact_every - 1:
+        compact_item_counts(df.sparkSession, state_dir, batch_id)
+
+
+def start_item_counts(
+    ratings: DataFrame, state_dir: str, available_now: bool = True, compact_every: int = COMPACT_EVERY
+) -> StreamingQuery:
+    """Starts the running per-item count and rating sum of graded ratings.
+
+    Every ``compact_every`` batches the current table is also written as a
+    snapshot, so readers never scan more than that many slices of the log.
+    """
     counts = (
         ratings.where(is_graded("rating"))
         .groupBy("item_id")
         .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("rating_sum"))
     )
-    table = f"{state_dir}/item_counts"
     writer = (
         counts.writeStream.outputMode("update")
-        .foreachBatch(lambda df, batch_id: write_batch(df, table, batch_id))
+        .foreachBatch(lambda df, batch_id: _write_item_slice(df, batch_id, state_dir, compact_every))
         .option("checkpointLocation", f"{state_dir}/checkpoint")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def current_item_counts(spark: SparkSession, state_dir: str, movies: DataFrame) -> DataFrame:
-    """(item_id, title, n, mean_rating): the newest slice of every item, titled."""
+def _latest_item_state(spark: SparkSession, state_dir: str) -> DataFrame:
+    """(item_id, n, rating_sum) now: the newest snapshot plus the slices written after it."""
+    snapshots = read_batches(spark, f"{state_dir}/item_snapshots", ITEM_STATE_SCHEMA)
+    upto = snapshots.agg(F.max("batch_id")).first()[0]
     log = read_batches(spark, f"{state_dir}/item_counts", ITEM_STATE_SCHEMA)
+    if upto is not None:
+        # Partition pruning: only slices newer than the snapshot are read.
+        log = snapshots.where(F.col("batch_id") == upto).unionByName(log.where(F.col("batch_id") > upto))
     latest = log.groupBy("item_id").agg(F.max_by(F.struct("n", "rating_sum"), "batch_id").alias("v"))
+    return latest.select("item_id", F.col("v.n").alias("n"), F.col("v.rating_sum").alias("rating_sum"))
+
+
+def compact_item_counts(spark: SparkSession, state_dir: str, upto_batch: int) -> None:
+    """Writes the running table as it stands after ``upto_batch`` as a snapshot.
+
+    Idempotent: a replayed batch rewrites the same snapshot folder.
+    """
+    state = _latest_item_state(spark, state_dir)
+    write_batch(state, f"{state_dir}/item_snapshots", upto_batch)
+
+
+def current_item_counts(spark: SparkSession, state_dir: str, movies: DataFrame) -> DataFrame:
+    """(item_id, title, n, mean_rating): the current count and mean of every item, titled."""
+    latest = _latest_item_state(spark, state_dir).select(
+        "item_id", F.struct("n", "rating_sum").alias("v")
+    )
     current = latest.select(
         "item_id", F.col("v.n").alias("n"), (F.col("v.rating_sum") / F.col("v.n")).alias("mean_rating")
     )

@@ -35,7 +35,8 @@ def ratings_drops(spark, scratch_dir):
     return ratings, split_into_files(ratings, os.path.join(scratch_dir, "drops"), 4), scratch_dir
 
 
-def test_item_counts_survive_restart(spark, ratings_drops):
+@pytest.mark.parametrize("compact_every", [0, 2])
+def test_item_counts_survive_restart(spark, ratings_drops, compact_every):
     ratings, drops, base = ratings_drops
     source, state = os.path.join(base, "in"), os.path.join(base, "state")
     os.makedirs(source)
@@ -44,8 +45,9 @@ def test_item_counts_survive_restart(spark, ratings_drops):
         for d in batch:
             move_in(d, source)
         stream = ratings_stream.ratings_stream(spark, source, "*.parquet", max_files_per_trigger=1)
-        run_to_end(lambda: ratings_stream.start_item_counts(stream, state))
+        run_to_end(lambda: ratings_stream.start_item_counts(stream, state, compact_every=compact_every))
     got = ratings_stream.current_item_counts(spark, state, movies)
+    assert os.path.exists(os.path.join(state, "item_snapshots")) == bool(compact_every)
     from pyspark.sql import functions as F
     from rateflow.functions.columns import is_graded
 
