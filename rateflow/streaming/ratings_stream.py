@@ -9,7 +9,8 @@ snapshots of the current table bound how much of that log a reader scans.
 ``effects``: shrunk item and user effects need the final item effects inside
 the user sums, so they cannot be updated in place. Each micro-batch instead
 appends its partial sums per (user, item) - additive, hence exact - and the
-effects are refreshed from those partials whenever they are read.
+effects are refreshed from those partials whenever they are read; periodic
+snapshots fold the partials into one row per pair.
 
 Both keep their progress in a checkpoint under the shared work folder, so a
 stopped job resumes where it stopped, and neither counts a row twice.
@@ -122,19 +123,36 @@ def current_item_counts(spark: SparkSession, state_dir: str, movies: DataFrame)
     return titled.select("item_id", "title", "n", "mean_rating")
 
 
-def _append_pair_sums(batch: DataFrame, batch_id: int, table: str) -> None:
+def _append_pair_sums(batch: DataFrame, batch_id: int, state_dir: str, compact_every: int = 0) -> None:
     sums = batch.groupBy("user_id", "item_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("rating").alias("rating_sum")
     )
-    write_batch(sums, table, batch_id)
+    write_batch(sums, f"{state_dir}/pair_sums", batch_id)
+    if compact_every and batch_id % compact_every == compact_every - 1:
+        write_batch(_pair_totals(batch.sparkSession, state_dir), f"{state_dir}/pair_snapshots", batch_id)
+
+
+def _pair_totals(spark: SparkSession, state_dir: str) -> DataFrame:
+    """(user_id, item_id, n, rating_sum) over everything so far: the newest snapshot
+    of per-pair totals plus the partial sums appended after it."""
+    snapshots = read_batches(spark, f"{state_dir}/pair_snapshots", PAIR_DELTA_SCHEMA)
+    upto = snapshots.agg(F.max("batch_id")).first()[0]
+    deltas = read_batches(spark, f"{state_dir}/pair_sums", PAIR_DELTA_SCHEMA)
+    if upto is not None:
+        deltas = snapshots.where(F.col("batch_id") == upto).unionByName(deltas.where(F.col("batch_id") > upto))
+    return deltas.groupBy("user_id", "item_id").agg(
+        F.sum("n").alias("n"), F.sum("rating_sum").alias("rating_sum")
+    )
 
 
-def start_effect_sums(ratings: DataFrame, state_dir: str, available_now: bool = True) -> StreamingQuery:
-    """Starts appending per-batch (user, item) partial sums of graded ratings."""
+def start_effect_sums(
+    ratings: DataFrame, state_dir: str, available_now: bool = True, compact_every: int = COMPACT_EVERY
+) -> StreamingQuery:
+    """Starts appending per-batch (user, item) partial sums of graded ratings; every
+    ``compact_every`` batches the totals so far are snapshotted per pair."""
     graded = ratings.where(is_graded("rating")).select("user_id", "item_id", "rating")
-    table = f"{state_dir}/pair_sums"
     writer = graded.writeStream.foreachBatch(
-        lambda df, batch_id: _append_pair_sums(df, batch_id, table)
+        lambda df, batch_id: _append_pair_sums(df, batch_id, state_dir, compact_every)
     ).option("checkpointLocation", f"{state_dir}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
@@ -146,7 +164,7 @@ def current_effects(spark: SparkSession, state_dir: str, reg_lambda: float = 5.0
     mu is the mean of all graded ratings; b_i = sum(rating - mu) / (n_i + lambda);
     b_u = sum(rating - mu - b_i) / (n_u + lambda) with the current item effects.
     """
-    pairs = read_batches(spark, f"{state_dir}/pair_sums", PAIR_DELTA_SCHEMA).drop("batch_id")
+    pairs = _pair_totals(spark, state_dir)
     lam = F.lit(float(reg_lambda))
     items = pairs.groupBy("item_id").agg(F.sum("n").alias("n"), F.sum("rating_sum").alias("s"))
     totals = items.agg(F.sum("s").alias("s"), F.sum("n").alias("n")).first()

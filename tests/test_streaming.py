@@ -60,14 +60,15 @@ def test_item_counts_survive_restart(spark, ratings_drops, compact_every):
     assert normalize(got.collect()) == normalize(expected.collect())
 
 
-def test_effects_replayed_batch_counts_once(spark, ratings_drops):
+@pytest.mark.parametrize("compact_every", [0, 1])
+def test_effects_replayed_batch_counts_once(spark, ratings_drops, compact_every):
     ratings, drops, base = ratings_drops
     source, state = os.path.join(base, "in"), os.path.join(base, "state")
     os.makedirs(source)
     for d in drops:
         move_in(d, source)
     stream = ratings_stream.ratings_stream(spark, source, "*.parquet", max_files_per_trigger=2)
-    run_to_end(lambda: ratings_stream.start_effect_sums(stream, state))
+    run_to_end(lambda: ratings_stream.start_effect_sums(stream, state, compact_every=compact_every))
     before = normalize(ratings_stream.current_effects(spark, state, 5.0).collect())
     # Forget that the last batch was committed, as after a crash right before the
     # commit: the restarted query runs that batch again with the same id and rows.
@@ -78,7 +79,7 @@ def test_effects_replayed_batch_counts_once(spark, ratings_drops):
     if os.path.exists(crc):
         os.remove(crc)
     stream = ratings_stream.ratings_stream(spark, source, "*.parquet", max_files_per_trigger=2)
-    run_to_end(lambda: ratings_stream.start_effect_sums(stream, state))
+    run_to_end(lambda: ratings_stream.start_effect_sums(stream, state, compact_every=compact_every))
     after = normalize(ratings_stream.current_effects(spark, state, 5.0).collect())
     assert before == after
     expected = ratings.where("rating IN (0.5,1.0,1.5,2.0,2.5,3.0,3.5,4.0,4.5,5.0)").count()
