@@ -68,26 +68,39 @@ def item_genres(movies: DataFrame) -> DataFrame:
 
 
 def counts_per_genre_item(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """(genre, item_id, n): exploded-row counts per genre and item, without exploding facts.
+    """(genre, item_id, n): exploded-row counts per genre and item, without exploding facts."""
+    per_item = ratings.groupBy("item_id").agg(F.count(F.lit(1)).alias("n"))
+    return counts_per_genre_item_from(per_item, movies)
 
-    Items missing from the catalogue fall in the NULL genre.
-    """
-    per_item = ratings.groupBy("item_id").agg(F.count(F.lit(1)).alias("_n"))
-    joined = lookup_join(per_item, item_genres(movies), "item_id", "left")
+
+def counts_per_genre_item_from(items: DataFrame, movies: DataFrame) -> DataFrame:
+    """(genre, item_id, n) from per-item counts (item_id, n); items missing from the
+    catalogue fall in the NULL genre."""
+    joined = lookup_join(items.select("item_id", F.col("n").alias("_n")), item_genres(movies), "item_id", "left")
     return joined.groupBy("genre", "item_id").agg(F.sum("_n").alias("n"))
 
 
 def ratings_per_genre(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """(genre, n): rows of the exploded table per genre; NULL and '' are groups."""
-    return counts_per_genre_item(ratings, movies).groupBy("genre").agg(F.sum("n").cast("long").alias("n"))
+    return ratings_per_genre_from(counts_per_genre_item(ratings, movies))
+
+
+def ratings_per_genre_from(genre_items: DataFrame) -> DataFrame:
+    return genre_items.groupBy("genre").agg(F.sum("n").cast("long").alias("n"))
+
+
+def year_item_counts(ratings: DataFrame) -> DataFrame:
+    """(rating_year, item_id, n): rows per UTC rating year and item."""
+    return ratings.groupBy(utc_year("ts").alias("rating_year"), "item_id").agg(F.count(F.lit(1)).alias("n"))
 
 
 def ratings_per_year(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """(rating_year, n): genre-level rows per UTC year (a k-genre rating counts k times)."""
-    per_year_item = ratings.groupBy(utc_year("ts").alias("rating_year"), "item_id").agg(
-        F.count(F.lit(1)).alias("_n")
-    )
+    return ratings_per_year_from(year_item_counts(ratings), movies)
+
+
+def ratings_per_year_from(year_items: DataFrame, movies: DataFrame) -> DataFrame:
     pieces = movies.select("item_id", piece_count("genres").alias("_k"))
-    joined = lookup_join(per_year_item, pieces, "item_id", "left")
+    joined = lookup_join(year_items, pieces, "item_id", "left")
     weight = F.coalesce(F.col("_k"), F.lit(1))
-    return joined.groupBy("rating_year").agg(F.sum(F.col("_n") * weight).cast("long").alias("n"))
+    return joined.groupBy("rating_year").agg(F.sum(F.col("n") * weight).cast("long").alias("n"))

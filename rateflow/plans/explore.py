@@ -17,7 +17,7 @@ from rateflow.operators import profile as P
 from rateflow.operators.joins import lookup_join
 from rateflow.operators.ranking import global_position
 from rateflow.session import new_work_dir
-from rateflow.sources.sinks import spread_if_narrow, write_table
+from rateflow.sources.sinks import write_table
 from rateflow.sources.tables import read_movies, read_ratings
 
 GRADE_LIST_SQL = ", ".join(str(g) for g in GRADES)
@@ -296,25 +296,42 @@ def approx_rating_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return row.select(F.inline(values))
 
 
-# Report name -> builder over (ratings, movies), in the order the exploration job writes them.
-REPORTS = {
-    "row_count": lambda r, m: P.row_count(r),
-    "distinct_counts": lambda r, m: P.distinct_counts(r),
-    "rating_profile": lambda r, m: P.rating_profile(r),
-    "ratings_per_item": P.ratings_per_item,
-    "rating_distribution": lambda r, m: P.rating_distribution(r),
-    "item_id_histogram": lambda r, m: P.item_id_histogram(r),
-    "ratings_per_user": lambda r, m: P.ratings_per_user(r),
-    "users_below_cap": lambda r, m: P.users_below_cap(r),
-    "top_rating_values": lambda r, m: P.top_rating_values(r),
-    "top_items": P.top_items,
-    "ratings_per_genre": G.ratings_per_genre,
-    "genre_ranking": lambda r, m: _genre_ranking(r, m),
-    "ratings_per_year": G.ratings_per_year,
-    "top_n_per_group": lambda r, m: _top_n_per_group(r, m),
-    "top_titles": P.top_titles,
-    "preview_rows": P.preview_rows,
-}
+# Reports in the order the exploration job writes them; each is built from the
+# shared count tables (see ``_report_builders``) except the preview.
+REPORT_NAMES = (
+    "row_count", "distinct_counts", "rating_profile", "ratings_per_item", "rating_distribution",
+    "item_id_histogram", "ratings_per_user", "users_below_cap", "top_rating_values", "top_items",
+    "ratings_per_genre", "genre_ranking", "ratings_per_year", "top_n_per_group", "top_titles", "preview_rows",
+)
+
+
+def _report_builders(ratings: DataFrame, movies: DataFrame, values: DataFrame, users: DataFrame,
+                     year_items: DataFrame, items: DataFrame) -> dict:
+    genre_items = G.counts_per_genre_item_from(items, movies)
+    per_genre = G.ratings_per_genre_from(genre_items)
+    return {
+        "row_count": lambda: P.row_count_from(values),
+        "distinct_counts": lambda: P.distinct_counts_from(users, items),
+        "rating_profile": lambda: P.rating_profile_from(values),
+        "ratings_per_item": lambda: P.ratings_per_item_from(items, movies),
+        "rating_distribution": lambda: values,
+        "item_id_histogram": lambda: P.item_id_histogram_from(items),
+        "ratings_per_user": lambda: P.ratings_per_user_from(users),
+        "users_below_cap": lambda: P.users_below_cap_from(users),
+        "top_rating_values": lambda: P.top_rating_values_from(values),
+        "top_items": lambda: P.top_items_from(items, movies),
+        "ratings_per_genre": lambda: per_genre,
+        "genre_ranking": lambda: global_position(
+            per_genre, [F.col("n").desc(), F.col("genre").asc_nulls_last()]
+        ).select("pos", "genre", "n"),
+        "ratings_per_year": lambda: G.ratings_per_year_from(year_items, movies),
+        "top_n_per_group": lambda: P.top_n_per_group(genre_items, "genre", 10).select(
+            "genre", "item_id", "n", "rank"
+        ),
+        "top_titles": lambda: P.top_titles_from(items, movies),
+        "preview_rows": lambda: P.preview_rows(ratings, movies),
+    }
+
 
 REPORT_SQL = {
     "row_count": ROW_COUNT_SQL,
@@ -343,15 +360,24 @@ EXPLORE_RATINGS_SQL = "\nUNION ALL\n".join(
 def explore_ratings(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Writes every profile and genre report and returns (report, n_rows) per report.
 
-    The ratings table is read once (and spread over all cores if it arrives as too
-    few partitions); every report is then an aggregate over it.
+    The ratings table is aggregated once, in a single GROUPING SETS pass, into
+    per-value, per-user and per-(year, item) counts; every report except the
+    ten-row preview is derived from those small tables.
     """
     out_dir = out_dir or new_work_dir(spark, "explore_ratings")
     ratings, movies = _tables(spark, folder)
-    ratings = spread_if_narrow(ratings, f"{out_dir}/_ratings")
+    # One scan of the ratings: the three count tables are written together.
+    counts_table = write_table(
+        P.profile_counts_table(ratings), f"{out_dir}/_counts", partition_by=["_set"]
+    )
+    values, users, year_items = P.split_profile_counts(counts_table)
+    items = write_table(
+        year_items.groupBy("item_id").agg(F.sum("n").cast("long").alias("n")), f"{out_dir}/_items"
+    )
+    builders = _report_builders(ratings, movies, values, users, year_items, items)
     counts = None
-    for name, build in REPORTS.items():
-        written = write_table(build(ratings, movies), f"{out_dir}/{name}")
+    for name in REPORT_NAMES:
+        written = write_table(builders[name](), f"{out_dir}/{name}")
         count = written.agg(F.lit(name).alias("report"), F.count(F.lit(1)).alias("n_rows"))
         counts = count if counts is None else counts.unionByName(count)
     return counts

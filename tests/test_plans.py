@@ -56,3 +56,11 @@ def test_distinct_counts_share_one_scan(spark):
     df = explore.distinct_counts(spark, folder("sf0.01"))
     assert plan_of(df).count("FileScan") == 1
     assert df.first()["n_users"] > 0
+
+
+def test_exploration_counts_come_from_one_scan(spark):
+    from rateflow.operators.profile import profile_counts_table
+
+    plan = plan_of(profile_counts_table(read_ratings(spark, folder("sf0.01"))))
+    assert plan.count("FileScan") == 1
+    assert "Expand" in plan

@@ -59,4 +59,4 @@ def test_exploration_job_writes_every_report(spark):
     path = folder("sf0.001")
     df = explore.explore_ratings(spark, path)
     assert_same_rows(df, duck(path), explore.EXPLORE_RATINGS_SQL)
-    assert {r["report"] for r in df.collect()} == set(explore.REPORTS)
+    assert {r["report"] for r in df.collect()} == set(explore.REPORT_NAMES)
