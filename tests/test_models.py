@@ -125,3 +125,16 @@ def test_kfold_marks_single_best(spark):
     assert sum(r["best"] for r in out) == 1
     best = min(out, key=lambda r: (r["mean_rmse"], r["reg_lambda"]))
     assert best["best"]
+
+
+def test_residual_factors_index_ids_beyond_32_bits(spark):
+    from rateflow.operators.factors import residual_factors
+
+    big = 10**12
+    rows = [(i, big + i % 9, big + i % 7, float(1 + (i * 5) % 9) / 2) for i in range(1, 300)]
+    train = spark.createDataFrame(rows, SCHEMA)
+    model = fit_effects(train, 1.0)
+    out = residual_factors(train, train.limit(20), model, rank=2, max_iter=2)
+    preds = out.collect()
+    assert len(preds) == 20
+    assert all(r["pred"] is not None and r["pred_base"] is not None for r in preds)

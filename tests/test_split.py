@@ -71,3 +71,25 @@ def test_each_stratum_holds_out_its_ceiling(graded):
     )
     for r in out.collect():
         assert r["h"] == -(-r["n"] // 10)
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_random_tables_match_the_window_form(spark, seed):
+    import random
+
+    import duckdb
+
+    rng = random.Random(seed)
+    n = rng.randint(1, 400)
+    grades = rng.sample([k / 2 for k in range(1, 11)], rng.randint(1, 10))
+    rows = [(rng.randint(1, 10**12), rng.choice(grades)) for _ in range(n)]
+    rows = list({r[0]: r for r in rows}.values())
+    df = spark.createDataFrame(rows, "rating_id BIGINT, rating DOUBLE")
+    got = labels(stratified_holdout(df, salt="inner:1:"))
+    con = duckdb.connect()
+    con.execute("CREATE TABLE t (rating_id BIGINT, rating DOUBLE)")
+    con.executemany("INSERT INTO t VALUES (?, ?)", rows)
+    from rateflow.plans.model_reports import _labeled_sql
+
+    want = {r[0]: (r[2], r[3]) for r in con.execute(_labeled_sql("t", "inner:1:")).fetchall()}
+    assert got == want
