@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from rateflow.functions.columns import is_graded
 from rateflow.operators.joins import flag_unseen, lookup_join, warm_rows
 from rateflow.operators.split import stratified_holdout
-from rateflow.sources.sinks import spread_if_narrow, write_table
+from rateflow.sources.sinks import write_table
 
 OUTER_SALT = "outer:1:"
 INNER_SALT = "inner:1:"
@@ -65,7 +65,7 @@ def split_validation(
     ratings: DataFrame, movies: DataFrame, work_dir: str, p: str = HOLDOUT_SHARE, salt: str = OUTER_SALT
 ) -> OuterSplit:
     """Graded ratings into dev and validation, written under ``work_dir``."""
-    graded = spread_if_narrow(graded_enriched(ratings, movies), f"{work_dir}/graded")
+    graded = graded_enriched(ratings, movies)
     labeled = write_table(label_holdout(graded, salt, p), f"{work_dir}/outer_labeled", partition_by=["holdout"])
     kept = labeled.where(~F.col("holdout"))
     held = flag_unseen(labeled.where(F.col("holdout")), kept)
