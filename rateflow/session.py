@@ -15,6 +15,9 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
+# Private folders chosen for local sessions that name no checkpoint folder, per application.
+_LOCAL_ROOTS: dict[str, str] = {}
+
 
 def _context(spark: SparkSession):
     """The SparkContext, or None for a session that has none (a remote client)."""
@@ -36,8 +39,11 @@ def work_root(spark: SparkSession) -> str:
             raise RuntimeError(
                 f"{CHECKPOINT_KEY} is unset; point it at a folder every executor can reach"
             )
-        root = tempfile.mkdtemp(prefix="rateflow-")
-        spark.conf.set(CHECKPOINT_KEY, root)
+        # The setting is static once the session runs, so the choice is remembered here.
+        app = sc.applicationId if sc is not None else "local"
+        if app not in _LOCAL_ROOTS:
+            _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="rateflow-")
+        root = _LOCAL_ROOTS[app]
     if sc is not None and sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")

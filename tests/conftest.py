@@ -24,10 +24,6 @@ def spark():
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        scratch = tempfile.mkdtemp(prefix="rateflow-test-")
-        session.conf.set("spark.checkpoint.dir", scratch)
-        session.sparkContext.setCheckpointDir(scratch)
     yield session
 
 
