@@ -93,19 +93,33 @@ def fit_effects(
     return EffectsModel(mu, float(reg_lambda), items, users, n_items, n_users)
 
 
+def attach_effects(df: DataFrame, model: EffectsModel, use_items: bool = True, use_users: bool = True) -> DataFrame:
+    """Adds ``b_i`` and/or ``b_u`` looked up by item and user; NULL for an unseen key.
+
+    Each effect table is broadcast only when its known row count is within the
+    broadcast bound (see ``lookup_join``); otherwise the lookup is a shuffle join.
+    """
+    out = df
+    added = []
+    if use_items:
+        out = lookup_join(out, model.items.select("item_id", "b_i"), "item_id", "left", dim_rows=model.n_items)
+        added.append("b_i")
+    if use_users:
+        out = lookup_join(out, model.users.select("user_id", "b_u"), "user_id", "left", dim_rows=model.n_users)
+        added.append("b_u")
+    return out.select(*df.columns, *[c for c in added if c not in df.columns])
+
+
 def predict(
     df: DataFrame, model: EffectsModel, use_items: bool = True, use_users: bool = True, pred: str = "pred"
 ) -> DataFrame:
     """Adds ``pred`` = mu (+ b_i) (+ b_u), unclipped; NULL when a needed effect is missing."""
-    out = df
     expr = F.lit(model.mu)
     if use_items:
-        out = lookup_join(out, model.items.select("item_id", "b_i"), "item_id", "left", dim_rows=model.n_items)
         expr = expr + F.col("b_i")
     if use_users:
-        out = lookup_join(out, model.users.select("user_id", "b_u"), "user_id", "left", dim_rows=model.n_users)
         expr = expr + F.col("b_u")
-    out = out.withColumn(pred, expr)
+    out = attach_effects(df, model, use_items, use_users).withColumn(pred, expr)
     return out.drop(*[c for c in ("b_i", "b_u") if c in out.columns and c not in df.columns])
 
 

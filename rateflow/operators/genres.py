@@ -36,10 +36,19 @@ def explode_genres(enriched: DataFrame, keep: tuple[str, ...] = ("rating_id", "i
     return exploded.select(*keep, "genre", F.coalesce(F.col("_p") + 1, F.lit(1)).cast("int").alias("pos"))
 
 
+def year_in_place_of_ts(enriched: DataFrame) -> DataFrame:
+    """Enriched ratings with ``rating_year`` (UTC) added and the raw ``ts`` dropped.
+
+    The year is all the genre-level reports use of the time, so the epoch
+    column is not carried into the (several times larger) exploded table.
+    """
+    return enriched.withColumn("rating_year", utc_year("ts")).drop("ts")
+
+
 def genre_level_table(enriched: DataFrame) -> DataFrame:
     """Exploded genres with the UTC rating year added and the raw timestamp dropped."""
-    rows = enriched.select(
-        "rating_id", "user_id", "item_id", "rating", "title", "genres", utc_year("ts").alias("rating_year")
+    rows = year_in_place_of_ts(enriched).select(
+        "rating_id", "user_id", "item_id", "rating", "title", "genres", "rating_year"
     )
     out = rows.select(
         "rating_id",

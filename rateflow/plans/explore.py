@@ -220,6 +220,18 @@ def genre_level_table(spark: SparkSession, folder: str) -> DataFrame:
     return write_table(table, f"{new_work_dir(spark, 'genre_level_table')}/genre_level")
 
 
+DROP_TIMESTAMP_SQL = """
+SELECT r.rating_id, r.user_id, r.item_id, r.rating, m.title, m.genres,
+       CAST(year(make_timestamp(r.ts * 1000000)) AS INTEGER) AS rating_year
+FROM ratings r LEFT JOIN movies m ON r.item_id = m.item_id
+"""
+
+
+def drop_timestamp(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched ratings with the UTC rating year in place of the raw timestamp (before the explode)."""
+    return G.year_in_place_of_ts(enriched(spark, folder))
+
+
 RATINGS_PER_GENRE_SQL = f"SELECT genre, count(*) AS n FROM ({EXPLODED_SQL}) GROUP BY genre"
 
 

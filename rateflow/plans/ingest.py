@@ -92,6 +92,10 @@ SELECT archive, line_no,
 FROM ({ITEM_PARTS_SQL})
 """
 
+CAST_ITEMS_SQL = f"""
+SELECT archive, item_id, title, genres FROM ({PARSE_ITEMS_SQL}) WHERE item_id IS NOT NULL
+"""
+
 ARCHIVE_MANIFEST_SQL = f"""
 WITH r AS (SELECT archive, member, count(*) FILTER (WHERE clean <> '' AND reason IS NULL) AS n_parsed,
                   count(*) FILTER (WHERE clean = '') AS n_empty
@@ -128,6 +132,11 @@ def parse_items(spark: SparkSession, folder: str) -> DataFrame:
     return L.parse_items(read_raw_lines(spark, folder))
 
 
+def cast_items(spark: SparkSession, folder: str) -> DataFrame:
+    """(archive, item_id, title, genres): the typed catalogue, lines whose item id reads as an integer."""
+    return catalogue(read_raw_lines(spark, folder))
+
+
 def bad_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantined ratings.dat lines with the first rule they break (table written)."""
     bad = L.bad_lines(read_raw_lines(spark, folder))

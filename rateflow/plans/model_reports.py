@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rateflow.functions.columns import GRADES
-from rateflow.operators.effects import EffectsModel, fit_effects, predict
+from rateflow.operators.effects import EffectsModel, attach_effects as attach_effects_of, fit_effects, predict
 from rateflow.operators.effects import rmse as rmse_of
 from rateflow.operators.joins import flag_unseen
 from rateflow.operators.tuning import kfold_lambda_sweep as kfold_sweep
@@ -152,6 +152,9 @@ USER_EFFECTS_REG_SQL = SPLIT_CTES + "SELECT user_id, b_u, n_u FROM reg3_users"
 PREDICT_RATINGS_SQL = SPLIT_CTES + """
 SELECT t.rating_id, t.rating, (SELECT mu FROM mu) + i.b_i + u.b_u AS pred
 FROM test t LEFT JOIN plain_items i ON t.item_id = i.item_id LEFT JOIN plain_users u ON t.user_id = u.user_id"""
+ATTACH_EFFECTS_SQL = SPLIT_CTES + """
+SELECT t.rating_id, t.user_id, t.item_id, t.rating, i.b_i, u.b_u
+FROM test t LEFT JOIN plain_items i ON t.item_id = i.item_id LEFT JOIN plain_users u ON t.user_id = u.user_id"""
 RMSE_SQL = SPLIT_CTES + f"""
 SELECT {_rmse_sql("t.rating - ((SELECT mu FROM mu) + i.b_i + u.b_u)")} AS rmse
 FROM test t LEFT JOIN plain_items i ON t.item_id = i.item_id LEFT JOIN plain_users u ON t.user_id = u.user_id"""
@@ -306,6 +309,12 @@ def predict_ratings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def attach_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """(rating_id, user_id, item_id, rating, b_i, b_u): each test row with its unregularised effects."""
+    m = run(spark, folder, "attach_effects")
+    return attach_effects_of(m.test.select("rating_id", "user_id", "item_id", "rating"), m.plain)
+
+
 def rmse(spark: SparkSession, folder: str) -> DataFrame:
     """(rmse) of the unregularised predictions on the test set."""
     return rmse_of(predict_ratings(spark, folder))

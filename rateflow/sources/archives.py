@@ -45,15 +45,19 @@ def _explode_archives(batches: Iterator[pd.DataFrame], members: tuple[str, ...])
 
 
 def read_archive_lines(
-    spark: SparkSession, paths: str | Sequence[str], members: Sequence[str] = ()
+    spark: SparkSession, paths: str | Sequence[str], members: Sequence[str] = (), recursive: bool = False
 ) -> DataFrame:
     """Lines of every member of the zip archives at ``paths`` (files, folders or globs).
 
     ``members`` optionally keeps only members whose name ends with one of them.
+    ``recursive`` also finds archives in the subfolders of a folder.
     Lines are split on ``\\n`` only, so a carriage return stays part of its line.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(paths)
+    reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip")
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
+    files = reader.load(paths)
     wanted = tuple(members)
     return files.select("path", "content").mapInPandas(
         lambda it: _explode_archives(it, wanted), RAW_LINES_SCHEMA

@@ -17,18 +17,18 @@ FAST = (
             "row_count", "distinct_counts", "rating_profile", "ratings_per_item", "rating_distribution",
             "item_id_histogram", "ratings_per_user", "users_below_cap", "top_rating_values", "top_items",
             "top_titles", "preview_rows", "explode_genres", "genre_level_table", "ratings_per_genre",
-            "genre_ranking", "ratings_per_year", "top_n_per_group",
+            "genre_ranking", "ratings_per_year", "top_n_per_group", "drop_timestamp",
         ],
     )
     + _cases(quality, ["validate_ratings", "dedupe_ratings", "enrich_ratings", "rating_year", "write_results"])
-    + _cases(ingest, ["parse_ratings", "parse_items", "bad_lines", "archive_manifest", "ingest_archives"])
+    + _cases(ingest, ["parse_ratings", "parse_items", "cast_items", "bad_lines", "archive_manifest", "ingest_archives"])
 )
 
 MODEL = _cases(
     model_reports,
     [
         "stratified_split", "validation_split", "tuning_split", "cold_rows", "split_report", "global_mean",
-        "item_effects", "user_effects", "item_effects_reg", "user_effects_reg", "predict_ratings", "rmse",
+        "item_effects", "user_effects", "item_effects_reg", "user_effects_reg", "attach_effects", "predict_ratings", "rmse",
         "score_mean_model", "score_item_model", "score_item_user_model", "lambda_sweep", "best_lambda",
         "score_regularized_model", "final_refit", "final_validation_rmse", "model_leaderboard",
         "predicted_vs_true", "train_and_evaluate", "item_average_holdout_rmse", "score_new_ratings",
