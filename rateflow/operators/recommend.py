@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from rateflow.operators.effects import EffectsModel
 from rateflow.operators.joins import lookup_join
 from rateflow.operators.ranking import global_position
+from rateflow.session import new_work_dir
+from rateflow.sources.sinks import write_table
 
 DEFAULT_DEPTH = 1000
 
@@ -40,14 +42,25 @@ def _free_ranks(users: DataFrame, want: int, n_items: int) -> DataFrame:
 
 
 def recommend_top_items(
-    model: EffectsModel, rated: DataFrame, k: int = 10, margin: int = 10, depth: int = DEFAULT_DEPTH
+    model: EffectsModel,
+    rated: DataFrame,
+    k: int = 10,
+    margin: int = 10,
+    depth: int = DEFAULT_DEPTH,
+    work_dir: str | None = None,
 ) -> DataFrame:
     """(user_id, pos, item_id, pred): each user's k best unrated items, ties by item_id.
 
-    ``rated`` holds (user_id, item_id) pairs the users already rated.
+    ``rated`` holds (user_id, item_id) pairs the users already rated. The item
+    ranking and each round's top k (with its redo flag) are written under
+    ``work_dir`` (a fresh folder under the work root by default), so the scoring
+    of a round runs once and the redo check reads the written rows.
     """
-    ranked = global_position(
-        model.items.select("item_id", "b_i"), [F.col("b_i").desc(), F.col("item_id").asc()], pos="rank"
+    folder = work_dir or new_work_dir(rated.sparkSession, "recommend")
+    ranked = write_table(
+        global_position(model.items.select("item_id", "b_i"), [F.col("b_i").desc(), F.col("item_id").asc()],
+                        pos="rank"),
+        f"{folder}/item_ranks",
     )
     n_items = ranked.count()
     by_rank = ranked.select("rank", "item_id", "b_i")
@@ -72,15 +85,17 @@ def recommend_top_items(
     enough = (F.lit(depth) - F.size("ranks") >= F.lit(want)) | F.lit(depth >= n_items)
     pending = shallow.where(enough)
     deep = gathered(None, shallow.where(~enough).select("user_id"))
+    round_no = 0
     for batch in (pending, deep):
         w = want
         while True:
+            round_no += 1
             scored = _score(_free_ranks(batch, w, n_items), by_rank, n_items, model.mu)
-            top, redo = _top_with_check(scored, k, w, n_items)
-            if redo is None or redo.isEmpty():
-                results.append(top)
+            top = write_table(_top_flagged(scored, k, w, n_items), f"{folder}/top_{round_no}")
+            redo = top.where(F.col("redo")).select("user_id").distinct()
+            results.append(top.where(~F.col("redo")).drop("redo"))
+            if redo.isEmpty():
                 break
-            results.append(top.join(redo, "user_id", "left_anti"))
             w = min(w * 4, n_items)
             batch = gathered(None, redo)
     out = results[0]
@@ -94,18 +109,17 @@ def _score(free: DataFrame, by_rank: DataFrame, n_items: int, mu: float) -> Data
     return joined.withColumn("pred", F.lit(mu) + F.col("b_i") + F.col("b_u"))
 
 
-def _top_with_check(scored: DataFrame, k: int, want: int, n_items: int):
-    """Top k by (pred desc, item_id) per user, and the users whose tie run may reach
-    past the ``want`` candidates (their k-th pred equals their last candidate's)."""
+def _top_flagged(scored: DataFrame, k: int, want: int, n_items: int) -> DataFrame:
+    """Top k by (pred desc, item_id) per user, with ``redo`` true for a user whose tie
+    run may reach past the ``want`` candidates (their k-th pred equals their last
+    candidate's). One window pass over each user's candidates gives both."""
     w = Window.partitionBy("user_id").orderBy(F.col("pred").desc(), F.col("item_id").asc())
+    whole = Window.partitionBy("user_id")
     ranked = scored.withColumn("pos", F.row_number().over(w).cast("int"))
-    top = ranked.where(F.col("pos") <= k).select("user_id", "pos", "item_id", "pred")
     if want >= n_items:
-        return top, None
-    per_user = ranked.groupBy("user_id").agg(
-        F.max("j").alias("_last_j"),
-        F.min("pred").alias("_min_pred"),
-        F.max(F.when(F.col("pos") == k, F.col("pred"))).alias("_kth"),
-    )
-    redo = per_user.where((F.col("_last_j") == want) & (F.col("_min_pred") >= F.col("_kth"))).select("user_id")
-    return top, redo
+        redo = F.lit(False)
+    else:
+        kth = F.max(F.when(F.col("pos") == k, F.col("pred"))).over(whole)
+        redo = (F.max("j").over(whole) == F.lit(want)) & (F.min("pred").over(whole) >= kth)
+    flagged = ranked.withColumn("redo", F.coalesce(redo, F.lit(False)))
+    return flagged.where(F.col("pos") <= k).select("user_id", "pos", "item_id", "pred", "redo")
