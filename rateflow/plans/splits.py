@@ -65,8 +65,13 @@ def split_validation(
     ratings: DataFrame, movies: DataFrame, work_dir: str, p: str = HOLDOUT_SHARE, salt: str = OUTER_SALT
 ) -> OuterSplit:
     """Graded ratings into dev and validation, written under ``work_dir``."""
-    graded = graded_enriched(ratings, movies)
-    labeled = write_table(label_holdout(graded, salt, p), f"{work_dir}/outer_labeled", partition_by=["holdout"])
+    # Labels depend on rating and rating_id only, so the passes that find them read the bare
+    # facts; the catalogue is joined once, in the pass that writes the labelled rows.
+    graded = ratings.where(is_graded("rating")).select(*FACT_COLUMNS)
+    labeled = lookup_join(
+        label_holdout(graded, salt, p), movies.select("item_id", "title", "genres"), "item_id", "left"
+    ).select(*ENRICHED_COLUMNS, "stratum", "holdout")
+    labeled = write_table(labeled, f"{work_dir}/outer_labeled", partition_by=["holdout"])
     kept = labeled.where(~F.col("holdout"))
     held = flag_unseen(labeled.where(F.col("holdout")), kept)
     held = held.withColumn(
