@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from rateflow.operators.effects import fit_effects, global_mean, predict, rmse
+from rateflow.operators.effects import attach_effects, fit_effects, global_mean, predict, rmse
 from rateflow.operators.joins import warm_rows
 from rateflow.operators.tuning import best_lambda, kfold_lambda_sweep, lambda_sweep
 
@@ -67,6 +67,21 @@ def test_missing_effect_gives_null_prediction_and_null_rmse(spark, data):
     assert score(rmse(predict(cold, model))) is None
 
 
+def test_attach_effects_keeps_columns_and_leaves_unseen_keys_null(spark, data):
+    train, _ = data
+    model = fit_effects(train, 0.0)
+    rows = spark.createDataFrame(HOLDOUT + [(9, 4, 1, 4.0), (10, 1, 7, 1.0)], SCHEMA)
+    out = attach_effects(rows, model)
+    assert out.columns == ["rating_id", "user_id", "item_id", "rating", "b_i", "b_u"]
+    got = {r["rating_id"]: (r["b_i"], r["b_u"]) for r in out.collect()}
+    assert out.count() == 5
+    assert got[7] == pytest.approx((-2.0, 0.75))
+    assert got[9][0] == pytest.approx(1.0) and got[9][1] is None
+    assert got[10][0] is None and got[10][1] == pytest.approx(0.75)
+    items_only = attach_effects(rows, model, use_users=False)
+    assert items_only.columns == ["rating_id", "user_id", "item_id", "rating", "b_i"]
+
+
 def test_rmse_is_null_on_no_rows(spark):
     empty = spark.createDataFrame([], "rating DOUBLE, pred DOUBLE")
     assert score(rmse(empty)) is None

@@ -24,6 +24,16 @@ def test_utc_year_ignores_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
 
 
+def test_year_replaces_timestamp(spark):
+    df = spark.createDataFrame(
+        [(1, 1, 1, 4.0, 946684800, "A (1999)", "Drama"), (2, 1, 2, 3.0, None, None, None)],
+        "rating_id BIGINT, user_id BIGINT, item_id BIGINT, rating DOUBLE, ts BIGINT, title STRING, genres STRING",
+    )
+    out = G.year_in_place_of_ts(df)
+    assert out.columns == ["rating_id", "user_id", "item_id", "rating", "title", "genres", "rating_year"]
+    assert {r["rating_id"]: r["rating_year"] for r in out.collect()} == {1: 2000, 2: None}
+
+
 def test_graded_values(spark):
     df = spark.createDataFrame([(v,) for v in [0.5, 5.0, 3.3, 4.25, 0.0, 5.5, -1.0, 10.0, None]], "rating DOUBLE")
     assert [r[0] for r in df.select(is_graded("rating")).collect()] == [True, True] + [False] * 7
