@@ -1,8 +1,9 @@
 """Equi-joins used across the library.
 
 * ``lookup_join`` attaches a dimension (catalogue, effect table) to facts. The
-  dimension is broadcast only after its row count is checked against a bound;
-  beyond the bound the join stays a shuffle join that AQE can split on skew.
+  dimension is broadcast only after its row count and the byte size of its
+  values are checked against bounds; beyond them the join stays a shuffle join
+  that AQE can split on skew.
 * ``warm_rows`` / ``flag_unseen`` are the semi- and anti-join logic of the
   splits: they shuffle only the scoring side and the *distinct* training keys.
 """
@@ -13,9 +14,55 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Largest dimension (in rows) that is ever broadcast; a few tens of MB at most.
+# Largest dimension that is ever broadcast: at most this many rows, and at most this
+# many bytes of column values (strings measured, fixed-width types by their width).
 MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+
+_MEASURED_TYPES = (T.StringType, T.BinaryType)
+# Bytes per value of fixed-width types; other (nested) types count as NESTED_WIDTH.
+_WIDTHS = {
+    T.BooleanType: 1, T.ByteType: 1, T.ShortType: 2, T.IntegerType: 4, T.FloatType: 4, T.DateType: 4,
+    T.LongType: 8, T.DoubleType: 8, T.TimestampType: 8, T.TimestampNTZType: 8, T.DecimalType: 16,
+}
+NESTED_WIDTH = 64
+
+
+def _width(dtype: T.DataType) -> int:
+    return _WIDTHS.get(type(dtype), NESTED_WIDTH)
+
+
+def dimension_size(dim: DataFrame, dim_rows: int | None = None) -> tuple[int, int]:
+    """(rows, bytes) of ``dim``: its row count and the byte size of its values.
+
+    Fixed-width columns count their width per row; string and binary columns
+    are measured (``octet_length``) in the same single aggregate as the count.
+    A known ``dim_rows`` of a table without such columns needs no pass at all.
+    Nested types count a fixed estimate per value.
+    """
+    measured = [f.name for f in dim.schema.fields if isinstance(f.dataType, _MEASURED_TYPES)]
+    fixed = sum(_width(f.dataType) for f in dim.schema.fields if f.name not in measured)
+    if dim_rows is not None and not measured:
+        return dim_rows, dim_rows * fixed
+    row = dim.agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.coalesce(F.sum(F.octet_length(F.col(c))), F.lit(0)).alias(f"b{i}") for i, c in enumerate(measured)],
+    ).first()
+    n = int(row["n"])
+    return n, n * fixed + sum(int(row[f"b{i}"]) for i in range(len(measured)))
+
+
+def fits_broadcast(
+    dim: DataFrame,
+    dim_rows: int | None = None,
+    max_rows: int = MAX_BROADCAST_ROWS,
+    max_bytes: int = MAX_BROADCAST_BYTES,
+) -> bool:
+    """True when ``dim`` is proven small enough to broadcast to every executor."""
+    rows, size = dimension_size(dim, dim_rows)
+    return rows <= max_rows and size <= max_bytes
 
 
 def lookup_join(
@@ -25,14 +72,14 @@ def lookup_join(
     how: str = "left",
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
     dim_rows: int | None = None,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """``fact JOIN dim`` with a broadcast of ``dim`` only when it is proven small.
 
     ``dim_rows`` may pass a row count that is already known (for instance from a
-    just-written table); otherwise the dimension is counted first.
+    just-written table); otherwise the dimension is measured first (one pass).
     """
-    n = dim.count() if dim_rows is None else dim_rows
-    if n <= max_broadcast_rows:
+    if fits_broadcast(dim, dim_rows, max_broadcast_rows, max_broadcast_bytes):
         dim = F.broadcast(dim)
     return fact.join(dim, on, how)
 

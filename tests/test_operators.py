@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rateflow.functions.columns import is_graded, utc_year
 from rateflow.operators import genres as G
 from rateflow.operators import profile as P
-from rateflow.operators.joins import flag_unseen, lookup_join
+from rateflow.operators.joins import dimension_size, fits_broadcast, flag_unseen, lookup_join
 from rateflow.operators.ranking import global_position, rank_within, top_k
 from rateflow.plans.quality import check_ratings, clean_and_quarantine, dedupe, problem_of
 
@@ -128,6 +128,25 @@ def test_lookup_join_without_broadcast_gives_same_rows(spark, n):
     assert sorted((r["rating_id"], r["title"]) for r in out.collect()) == [(1, "t"), (2, None)]
 
 
+def test_dimension_size_measures_strings_and_bounds_broadcast(spark):
+    movies = spark.createDataFrame([(1, "abc", "A|B"), (2, None, "C"), (3, "\u00e9", None)], MOVIES)
+    # item_id is 8 bytes a row; strings count their UTF-8 bytes, NULL counts none.
+    assert dimension_size(movies) == (3, 3 * 8 + (3 + 0 + 2) + (3 + 1 + 0))
+    effects = spark.createDataFrame([(1, 0.5)], "item_id BIGINT, b_i DOUBLE")
+    assert dimension_size(effects, dim_rows=10) == (10, 160)
+    assert fits_broadcast(movies, max_bytes=33)
+    assert not fits_broadcast(movies, max_bytes=32)
+    assert not fits_broadcast(movies, max_rows=2)
+
+
+def test_lookup_join_over_the_byte_bound_gives_same_rows(spark):
+    facts = spark.createDataFrame([(1, 1, 1, 4.0, 0), (2, 1, 5, 4.0, 0)], RATINGS)
+    movies = spark.createDataFrame([(1, "t", "A")], MOVIES)
+    out = lookup_join(facts, movies, "item_id", "left", max_broadcast_bytes=1)
+    assert "BroadcastHashJoin" not in out._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r["rating_id"], r["title"]) for r in out.collect()) == [(1, "t"), (2, None)]
+
+
 def test_clean_rows_and_quarantine_partition_the_table(spark, scratch_dir):
     movies = spark.createDataFrame([(1, "t", "A")], MOVIES)
     rows = [(1, 1, 1, 4.0, 5), (2, 1, 1, None, 5), (3, 1, 2, 3.0, 5)]
