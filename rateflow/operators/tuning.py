@@ -123,7 +123,19 @@ def kfold_lambda_sweep(
         data = write_table(data, f"{work_dir}/folds")
     others = F.filter(F.sequence(F.lit(0), F.lit(k - 1)), lambda f: f != F.col("_fold"))
     train = data.select("user_id", "item_id", "rating", F.explode(others).alias("_f"))
-    means = {int(r["_f"]): float(r["mu"]) for r in train.groupBy("_f").agg(F.avg("rating").alias("mu")).collect()}
+    # Model f trains on every fold but f, so its mean is (S - S_f) / (N - N_f): k sums over
+    # the rows themselves instead of an aggregate over the k - 1 copies of each row.
+    # A row with a NULL fold trains no model; a NULL rating counts nowhere, as with avg.
+    per_fold = data.where(F.col("_fold").isNotNull()).groupBy("_fold").agg(
+        F.coalesce(F.sum("rating"), F.lit(0.0)).alias("s"), F.count("rating").alias("n")
+    )
+    sums = {int(r["_fold"]): (float(r["s"]), int(r["n"])) for r in per_fold.collect()}
+    s_all, n_all = sum(v[0] for v in sums.values()), sum(v[1] for v in sums.values())
+    means = {}
+    for f in range(k):
+        s_f, n_f = sums.get(f, (0.0, 0))
+        if n_all - n_f > 0:
+            means[f] = (s_all - s_f) / (n_all - n_f)
     mu = None
     for f, value in means.items():
         mu = F.when(F.col("_f") == f, F.lit(value)) if mu is None else mu.when(F.col("_f") == f, F.lit(value))
