@@ -16,7 +16,7 @@ def plan_of(df) -> str:
 
 @pytest.fixture(scope="module")
 def model_run(spark):
-    return run(spark, folder("sf0.001"), "plan_checks")
+    return run(spark, folder("sf0.001"), "plan_shapes")
 
 
 def test_split_labelling_is_one_narrow_pass(spark):
