@@ -24,7 +24,7 @@ _BASE = 0x9E3779B97F4A7C15
 _ENTRY = np.dtype([("hash", ">u8"), ("position", ">u4")])
 
 
-def _gram_hashes(codes: np.ndarray, gram: int) -> np.ndarray:
+def gram_hashes(codes: np.ndarray, gram: int) -> np.ndarray:
     """Rolling polynomial hash of each run of ``gram`` (a power of two) codes, mixed to even bits."""
     h, size, power = codes.astype(np.uint64) + np.uint64(1), 1, _BASE
     while size < gram:
@@ -35,15 +35,14 @@ def _gram_hashes(codes: np.ndarray, gram: int) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def _chosen(h: np.ndarray, window: int) -> np.ndarray:
-    """Positions of each window's minimum, the rightmost of equal ones, without repeats."""
+def window_minima(h: np.ndarray, window: int) -> np.ndarray:
+    """The position of each window's minimum, the rightmost of equal ones."""
     places = np.uint64(len(h) - 1) - np.arange(len(h), dtype=np.uint64)
     bits = np.uint64(len(h).bit_length())
     best, size = (h >> bits << bits) | places, 1
     while size < min(window, len(h)):
         step = min(size, min(window, len(h)) - size)
         best, size = np.minimum(best[:-step], best[step:]), size + step
-    best = best[np.flatnonzero(np.diff(best, prepend=best[0] ^ np.uint64(1)))]
     return len(h) - 1 - (best & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
 
 
@@ -59,8 +58,8 @@ def fingerprint(text: str | None, gram: int = GRAM, window: int = WINDOW) -> np.
     codes = np.pad(codes, (0, max(0, gram - len(codes))))
     found = []
     for start in range(0, max(1, len(codes) - gram - window + 2), PIECE):
-        h = _gram_hashes(codes[start : start + PIECE + gram + window - 2], gram)
-        at = _chosen(h, window)
+        h = gram_hashes(codes[start : start + PIECE + gram + window - 2], gram)
+        at = np.unique(window_minima(h, window))
         part = np.zeros(len(at), _ENTRY)
         part["hash"], part["position"] = h[at], at + start
         found.append(part)

@@ -35,7 +35,7 @@ UNKNOWN = WIDTH - 1
 BUCKETS = 1 << 13
 HISTORY = 4
 ROUNDS = 4
-BATCH = 2048
+BATCH = 4096
 RATE = 0.15
 #: Taken off each count of a rare word, since words seen once or twice were often seen by chance.
 DISCOUNT = 0.75
@@ -160,18 +160,20 @@ def _histories(codes: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _rows(features: np.ndarray, salt: np.ndarray | int) -> np.ndarray:
-    """The weight rows of features; row 0 to WIDTH of a table belong to the first feature, which is always on."""
-    rows = (mix(features + np.asarray(salt, np.uint64)[..., None]) % np.uint64(BUCKETS - WIDTH)).astype(np.int64) + WIDTH
-    rows[:, 0] = np.asarray(salt, np.int64)
+    """The weight rows of features; the first WIDTH rows of a table belong to the first feature, which is always on."""
+    spread = (features ^ np.asarray(salt, np.uint64)[..., None]) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
+    rows = (spread * np.uint64(BUCKETS - WIDTH) >> np.uint64(32)).astype(np.uint16) + np.uint16(WIDTH)
+    rows[:, 0] = salt
     return rows
 
 
 def _log_softmax(table: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    logits = table[rows[:, 0]]
+    logits = table.take(rows[:, 0], 0)
     for k in range(1, rows.shape[1]):
-        logits += table[rows[:, k]]
+        logits += table.take(rows[:, k], 0)
     logits -= logits.max(1, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(1, keepdims=True))
+    logits -= np.log(np.exp(logits).sum(1, keepdims=True))
+    return logits
 
 
 def first_weights(vocab: Vocabulary, once: float) -> np.ndarray:
@@ -207,10 +209,13 @@ def _follow(table: np.ndarray, squares: np.ndarray, rows: np.ndarray, target: np
     slope[np.arange(len(target)), target] -= 1
     for k in range(rows.shape[1]):
         order = np.argsort(rows[:, k], kind="stable")
-        row, start = np.unique(rows[order, k], return_index=True)
-        step = np.add.reduceat(slope[order], start)
-        squares[row] += step * step
-        table[row] -= RATE * step / np.sqrt(squares[row] + 1)
+        row = rows[order, k]
+        start = np.flatnonzero(np.diff(row, prepend=row[0] + np.uint16(1)))
+        # Complex numbers are two floats, so that half as many additions give the same sums.
+        row, step = row[start], np.add.reduceat(slope.take(order, 0).view(np.complex64), start).view(np.float32)
+        past = squares.take(row, 0) + step * step
+        squares[row] = past
+        table[row] -= RATE * step / np.sqrt(past + 1)
 
 
 def _learnt(weights: np.ndarray, turn: int, column: pa.Array, squares: np.ndarray) -> None:

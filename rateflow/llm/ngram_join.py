@@ -33,7 +33,7 @@ BLOCK = 512
 COLUMNS = 2048
 
 
-def _count_elsewhere(asked: np.ndarray) -> np.ndarray:
+def count_elsewhere(asked: np.ndarray) -> np.ndarray:
     """How many documents hold each n-gram, two a chunk and 255 in all at most.
 
     A record has 31 bits of the hash, which within a shard tell nearly all n-grams apart, and
@@ -69,7 +69,7 @@ def shared_grams(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
     chunked, chunks = in_chunks(docs)
     schema = "id bigint, n_shingles bigint, node string, grams binary, prefix int"
-    return consult(chunked, chunks, ask, _count_elsewhere, use, schema, np.dtype("u4"), np.dtype("u1"))
+    return consult(chunked, chunks, ask, count_elsewhere, use, schema, np.dtype("u4"), np.dtype("u1"))
 
 
 def linked(sizes: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:
