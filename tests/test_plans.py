@@ -1,7 +1,7 @@
 """Physical-plan checks: the properties that keep the jobs fast on large data."""
 
 import pytest
-from conftest import folder
+from report_checks import folder
 
 from rateflow.functions.columns import is_graded
 from rateflow.operators.split import stratified_holdout

@@ -1,7 +1,7 @@
 """Every report compared with its SQL statement run in DuckDB on the same tables."""
 
 import pytest
-from conftest import assert_same_rows, duck, folder
+from report_checks import assert_same_rows, duck, folder
 
 from rateflow.plans import explore, extensions, ingest, model_reports, quality, streams
 

@@ -3,7 +3,7 @@
 import math
 
 import pytest
-from conftest import duck, folder
+from report_checks import duck, folder
 from pyspark.sql import functions as F
 
 import rateflow.operators.split as split

@@ -3,7 +3,7 @@
 import os
 
 import pytest
-from conftest import folder, normalize
+from report_checks import folder, normalize
 
 from rateflow.plans.ingest import load_archives
 from rateflow.sources.lines import bad_lines
