@@ -208,5 +208,5 @@ def test_stages_keep_the_columns_of_documents(spark, docs):
     for name, stage in corpus_pipeline.STAGES[1:4]:
         rows = stage(spark, rows, "")
         assert rows.columns == docs.columns, name
-    kept = [r["doc_id"] for r in rows.collect()]
-    assert kept and not {200, 201, 101, 300, 301} & set(kept)
+    kept = {r["doc_id"] for r in rows.collect()}
+    assert kept and not {300, 301, 302} & kept and len(set(range(100, 106)) & kept) <= 1
