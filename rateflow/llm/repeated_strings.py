@@ -26,7 +26,7 @@ LENGTH = 100
 GRAM = 32
 WINDOW = LENGTH - GRAM + 1
 #: Suffixes sorted together, which bounds a bucket's memory.
-SORTED_AT_ONCE = 1 << 19
+SORTED_AT_ONCE = 1 << 17
 
 #: ``size`` strings that share an anchor start at ``start``; the anchor lies ``ahead`` bytes further.
 PLACE = [("id", "i8"), ("chunk", "i4"), ("row", "i4"), ("start", "i8")]
@@ -60,9 +60,10 @@ def first_surroundings(around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     around = _in_order(around)
     content = np.ascontiguousarray(around[["key", "ahead", "size", "bytes"]].astype(np.dtype([(n, AROUND[n]) for n in ("key", "ahead", "size", "bytes")])))
     seen, first = set(), np.zeros(len(around), bool)
-    for i, value in enumerate(content.view(f"V{content.itemsize}").tolist()):
-        if value not in seen:
-            seen.add(value)
+    for i, value in enumerate(content.view(f"V{content.itemsize}")):
+        digest = hashlib.blake2b(value, digest_size=16).digest()
+        if digest not in seen:
+            seen.add(digest)
             first[i] = True
     return around[first], _runs(around[~first])
 
@@ -91,12 +92,15 @@ def _sorted_suffixes(around: np.ndarray) -> np.ndarray:
     content = np.ascontiguousarray(around["bytes"]).view(np.uint8).reshape(len(around), -1)
     views = np.lib.stride_tricks.sliding_window_view(content, LENGTH, axis=1)
     suffixes = np.ascontiguousarray(views[source, step]).view(f"S{LENGTH}").ravel()
-    places = around[source]
+    places = np.zeros(len(source), PLACE)
+    for name in places.dtype.names:
+        places[name] = around[name][source]
     places["start"] += step
     order = np.lexsort([*(places[name] for name, _ in reversed(PLACE)), suffixes])
     again = np.append(False, suffixes[order][1:] == suffixes[order][:-1])
-    found = _runs(places[order[again]])
-    found["size"] = 1
+    found = np.ones(int(again.sum()), RUN)
+    for name in ("chunk", "row", "start"):
+        found[name] = places[name][order[again]]
     return found
 
 
