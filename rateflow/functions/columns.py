@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 GRADES: tuple[float, ...] = tuple(k / 2 for k in range(1, 11))
 
 
+# Days since 1970-01-01 of the first and last date that a DATE column can show.
+DAYS_OF_DATES = (-719162, 2932896)
+
+
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -27,9 +31,11 @@ def utc_year(ts: str | Column = "ts") -> Column:
 
     Days since the epoch are taken with floor division and turned into a DATE,
     which carries no zone, so 946684799 is 1999 and 946684800 is 2000 everywhere.
+    Seconds outside the years 1 to 9999 give NULL.
     """
-    days = F.floor(_col(ts) / F.lit(86400)).cast("int")
-    return F.year(F.date_from_unix_date(days)).cast("int")
+    days = F.floor(_col(ts) / F.lit(86400)).try_cast("int")
+    in_range = F.when(days.between(*DAYS_OF_DATES), days)
+    return F.year(F.date_from_unix_date(in_range)).cast("int")
 
 
 def md5_order_key(salt: str, key: str | Column = "rating_id") -> Column:

@@ -63,7 +63,10 @@ def recommend_top_items(
         f"{folder}/item_ranks",
     )
     n_items = ranked.count()
-    by_rank = ranked.select("rank", "item_id", "b_i")
+    # The next lower effect after each item's own: the one behind the last item with an equal effect.
+    after = ranked.groupBy("b_i").agg((F.max("rank") + 1).alias("rank"))
+    after = after.join(ranked.select("rank", F.col("b_i").alias("next_b")), "rank", "left").select("b_i", "next_b")
+    by_rank = write_table(ranked.join(after, "b_i").select("rank", "item_id", "b_i", "next_b"), f"{folder}/next_effects")
     pairs = rated.select("user_id", "item_id").distinct()
     rated_ranks = lookup_join(pairs, ranked.select("item_id", "rank"), "item_id", "inner", dim_rows=n_items)
     users = model.users.select("user_id", "b_u")
@@ -106,13 +109,15 @@ def recommend_top_items(
 
 def _score(free: DataFrame, by_rank: DataFrame, n_items: int, mu: float) -> DataFrame:
     joined = lookup_join(free, by_rank, "rank", "inner", dim_rows=n_items)
-    return joined.withColumn("pred", F.lit(mu) + F.col("b_i") + F.col("b_u"))
+    preds = {"pred": F.lit(mu) + F.col("b_i") + F.col("b_u"), "next_pred": F.lit(mu) + F.col("next_b") + F.col("b_u")}
+    return joined.withColumns(preds)
 
 
 def _top_flagged(scored: DataFrame, k: int, want: int, n_items: int) -> DataFrame:
-    """Top k by (pred desc, item_id) per user, with ``redo`` true for a user whose tie
-    run may reach past the ``want`` candidates (their k-th pred equals their last
-    candidate's). One window pass over each user's candidates gives both."""
+    """Top k by (pred desc, item_id) per user, with ``redo`` true for a user for whom items past
+    the ``want`` candidates may belong there. Candidates with equal effects come by item_id, so
+    this takes different effects that rounding makes equal predictions, at the end of the
+    candidates or right behind them. One window pass over each user's candidates gives both."""
     w = Window.partitionBy("user_id").orderBy(F.col("pred").desc(), F.col("item_id").asc())
     whole = Window.partitionBy("user_id")
     ranked = scored.withColumn("pos", F.row_number().over(w).cast("int"))
@@ -120,6 +125,9 @@ def _top_flagged(scored: DataFrame, k: int, want: int, n_items: int) -> DataFram
         redo = F.lit(False)
     else:
         kth = F.max(F.when(F.col("pos") == k, F.col("pred"))).over(whole)
-        redo = (F.max("j").over(whole) == F.lit(want)) & (F.min("pred").over(whole) >= kth)
+        ranked = ranked.withColumn("kth", kth)
+        tied = F.when(F.col("pred") == F.col("kth"), F.col("b_i"))
+        mixed = (F.min(tied).over(whole) < F.max(tied).over(whole)) | (F.min("next_pred").over(whole) >= F.col("kth"))
+        redo = (F.max("j").over(whole) == F.lit(want)) & (F.min("pred").over(whole) >= F.col("kth")) & mixed
     flagged = ranked.withColumn("redo", F.coalesce(redo, F.lit(False)))
     return flagged.where(F.col("pos") <= k).select("user_id", "pos", "item_id", "pred", "redo")

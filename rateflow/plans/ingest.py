@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rateflow.operators.joins import lookup_join
 from rateflow.session import new_work_dir
 from rateflow.sources import lines as L
-from rateflow.sources.sinks import spread_if_narrow, write_table
+from rateflow.sources.sinks import write_table
 from rateflow.sources.tables import read_raw_lines
 
 INGEST_COLUMNS = ("archive", "line_no", "user_id", "item_id", "rating", "ts", "title", "genres")
@@ -34,12 +34,18 @@ def join_catalogue(ratings: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def load_archives(raw_lines: DataFrame, out_dir: str) -> DataFrame:
-    """Parse, join, quarantine and write; returns the rows read back from ``out_dir``."""
-    raw_lines = spread_if_narrow(raw_lines, f"{out_dir}/_lines")
-    write_table(L.bad_lines(raw_lines), f"{out_dir}/quarantine", partition_by=["archive"],
-                replace_partitions_only=True)
+    """Parse, join, quarantine and write; returns the rows read back from ``out_dir``.
+
+    In both tables each loaded archive also gets one row without ``line_no``, so that its
+    partition is replaced even when the new load has no other row for it.
+    """
+    archives = raw_lines.select("archive").distinct()
     joined = join_catalogue(L.parse_ratings(raw_lines), catalogue(raw_lines))
-    return write_table(joined, f"{out_dir}/ratings", partition_by=["archive"], replace_partitions_only=True)
+    tables = {"quarantine": L.bad_lines(raw_lines), "ratings": joined}
+    for name, rows in tables.items():
+        marked = rows.unionByName(archives, allowMissingColumns=True)
+        tables[name] = write_table(marked, f"{out_dir}/{name}", partition_by=["archive"], replace_partitions_only=True)
+    return tables["ratings"].where("line_no IS NOT NULL")
 
 
 # ------------------------------------------------------------------- SQL
@@ -149,6 +155,6 @@ def archive_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return write_table(manifest, f"{new_work_dir(spark, 'archive_manifest')}/manifest")
 
 
-def ingest_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole load job over every archive; returns the written rows."""
-    return load_archives(read_raw_lines(spark, folder), new_work_dir(spark, "ingest_archives"))
+def ingest_archives(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The whole load job over every archive, into ``out_dir`` if given; returns the written rows."""
+    return load_archives(read_raw_lines(spark, folder), out_dir or new_work_dir(spark, "ingest_archives"))

@@ -11,14 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rateflow.functions.columns import GRADES
+from rateflow.functions.columns import GRADES, is_graded
 from rateflow.operators.effects import EffectsModel, attach_effects as attach_effects_of, fit_effects, predict
 from rateflow.operators.effects import rmse as rmse_of
 from rateflow.operators.joins import flag_unseen
 from rateflow.operators.tuning import kfold_lambda_sweep as kfold_sweep
 from rateflow.plans import modeling
 from rateflow.plans.modeling import ModelRun
-from rateflow.plans.splits import graded_enriched, label_holdout
+from rateflow.plans.splits import label_holdout
 from rateflow.plans.splits import split_report as split_report_of
 from rateflow.session import new_work_dir
 from rateflow.sources.sinks import write_table
@@ -229,7 +229,7 @@ SELECT reg_lambda, mean_rmse, row_number() OVER (ORDER BY mean_rmse, reg_lambda)
 # --------------------------------------------------------------------- reports
 def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
     """(rating_id, stratum, holdout): the reproducible 10% holdout of graded ratings."""
-    graded = graded_enriched(read_ratings(spark, folder), read_movies(spark, folder))
+    graded = read_ratings(spark, folder).where(is_graded("rating"))
     return label_holdout(graded.select("rating_id", "rating"), "outer:1:").select(
         "rating_id", "stratum", "holdout"
     )
@@ -256,7 +256,7 @@ def tuning_split(spark: SparkSession, folder: str) -> DataFrame:
 
 def cold_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out rows whose user or item never occurs outside the holdout."""
-    graded = graded_enriched(read_ratings(spark, folder), read_movies(spark, folder))
+    graded = read_ratings(spark, folder).where(is_graded("rating"))
     labeled = label_holdout(graded.select("rating_id", "user_id", "item_id", "rating"), "outer:1:")
     flagged = flag_unseen(labeled.where(F.col("holdout")), labeled.where(~F.col("holdout")))
     return flagged.where(F.col("cold_user") | F.col("cold_item")).select(

@@ -37,9 +37,9 @@ def dedupe(ratings: DataFrame) -> DataFrame:
     """One row per group of copies (equal user, item, rating and ts, NULL equal to NULL):
     the row with the smallest rating_id. Idempotent."""
     kept = ratings.groupBy("user_id", "item_id", "rating", "ts").agg(
-        F.min_by(F.struct(*RATING_COLUMNS), F.col("rating_id")).alias("_row")
+        F.min_by("loaded_at", "rating_id").alias("loaded_at"), F.min("rating_id").alias("rating_id")
     )
-    return kept.select(*[F.col(f"_row.{c}").alias(c) for c in RATING_COLUMNS])
+    return kept.select(*RATING_COLUMNS)
 
 
 def enrich(ratings: DataFrame, movies: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Streaming reports: each runs its stream over the table files in ``folder`` until
-the input is drained, then returns the current running table.
+the input is drained, then returns the current running table. With the ``state`` folder of
+an earlier run it goes on from there.
 
 The ``*_SQL`` constants give the batch result each stream must end at.
 """
@@ -37,25 +38,33 @@ UNION ALL SELECT 'user', user_id, b, n FROM u
 INGEST_ARCHIVES_STREAM_SQL = INGEST_ARCHIVES_SQL
 
 
-def streaming_item_counts(spark: SparkSession, folder: str) -> DataFrame:
+def table_source(folder: str, name: str) -> str:
+    """A stream source for a table that is one file or a folder of part files.
+
+    Streams refuse the path of a single file, but take a pattern that only its name matches.
+    """
+    return f"{folder.rstrip('/')}/{name}.parque[t]"
+
+
+def streaming_item_counts(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Per-item counts and means of graded ratings, kept by a stateful stream."""
-    state = new_work_dir(spark, "streaming_item_counts")
-    source = ratings_stream.ratings_stream(spark, folder, "ratings.parquet")
+    state = state or new_work_dir(spark, "streaming_item_counts")
+    source = ratings_stream.ratings_stream(spark, table_source(folder, "ratings"))
     run_to_end(lambda: ratings_stream.start_item_counts(source, state))
     return ratings_stream.current_item_counts(spark, state, read_movies(spark, folder))
 
 
-def streaming_effects(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_effects(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Shrunk item and user effects (lambda 5) refreshed from the streamed ratings."""
-    state = new_work_dir(spark, "streaming_effects")
-    source = ratings_stream.ratings_stream(spark, folder, "ratings.parquet")
+    state = state or new_work_dir(spark, "streaming_effects")
+    source = ratings_stream.ratings_stream(spark, table_source(folder, "ratings"))
     run_to_end(lambda: ratings_stream.start_effect_sums(source, state))
     return ratings_stream.current_effects(spark, state, reg_lambda=5.0)
 
 
-def ingest_archives_stream(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_archives_stream(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """The archive load as a stream over the raw line files; returns the current table."""
-    state = new_work_dir(spark, "ingest_archives_stream")
-    source = archive_stream.raw_lines_stream(spark, folder, "raw_lines.parquet")
+    state = state or new_work_dir(spark, "ingest_archives_stream")
+    source = archive_stream.raw_lines_stream(spark, table_source(folder, "raw_lines"))
     run_to_end(lambda: archive_stream.start_archive_load(source, state))
     return archive_stream.current_archive_table(spark, state)

@@ -33,6 +33,8 @@ def work_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_KEY, None)
     if not root and sc is not None:
         root = sc.getConf().get(CHECKPOINT_KEY, None)
+    if not root and sc is not None:
+        root = sc.getCheckpointDir()
     if not root:
         master = (sc.master if sc is not None else "") or ""
         if not master.startswith("local"):

@@ -20,8 +20,8 @@ from pyspark.sql import types as T
 BOM = "﻿"
 
 # Field grammar of a ratings line.
-INTEGER_RE = r"^[+-]?[0-9]+$"
-DECIMAL_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+INTEGER_RE = r"^[+-]?[0-9]+\z"
+DECIMAL_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 # The declared layout of a ratings.dat line: four fields, their names and types.
 RATINGS_LINE_SCHEMA = T.StructType(
@@ -132,7 +132,7 @@ def parse_items(raw_lines: DataFrame) -> DataFrame:
     One leading BOM and one trailing CR are removed, nothing else; missing fields
     are ''. Every line, blank ones included, gives one row.
     """
-    text = F.regexp_replace(strip_bom(F.col("line")), r"\r$", "")
+    text = F.regexp_replace(strip_bom(F.col("line")), r"\r\z", "")
     parts = F.split(text, "::", 3)
     first = F.coalesce(F.get(parts, 0), F.lit(""))
     return movie_lines(raw_lines).select(
@@ -156,7 +156,7 @@ def archive_manifest(raw_lines: DataFrame) -> DataFrame:
     clean = clean_rating_line(F.col("line"))
     reason = rejection_reason(clean, typed_rating_fields(clean))
     first = F.coalesce(
-        F.get(F.split(F.regexp_replace(strip_bom(F.col("line")), r"\r$", ""), "::", 3), 0), F.lit("")
+        F.get(F.split(F.regexp_replace(strip_bom(F.col("line")), r"\r\z", ""), "::", 3), 0), F.lit("")
     )
     parsed = (
         F.when(is_ratings, (clean != "") & reason.isNull())

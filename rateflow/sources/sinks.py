@@ -31,26 +31,6 @@ def write_table(
     if replace_partitions_only:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
-    back = df.sparkSession.read.schema(df.schema).parquet(path) if not partition_by else (
-        df.sparkSession.read.parquet(path)
-    )
-    # Partition columns come back last; restore the written column order and types.
-    return back.select(*[back[f.name].cast(f.dataType).alias(f.name) for f in df.schema.fields])
-
-
-def spread_if_narrow(df: DataFrame, path: str) -> DataFrame:
-    """``df`` itself, or - when it has fewer partitions than the cluster has cores,
-    as with one large unsplittable input file - a copy written in that many files.
-
-    Jobs that scan their input several times then run every scan in parallel.
-    Inputs that already arrive in many partitions are never copied.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    if partitions >= cores:
-        return df
-    return write_table(df.repartition(cores), path)
-
+    # The schema keeps the types of partition columns, which Spark would infer from folder
+    # names, and lets a table without rows be read. Partition columns come back last.
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
