@@ -5,7 +5,8 @@
   values are checked against bounds; beyond them the join stays a shuffle join
   that AQE can split on skew.
 * ``warm_rows`` / ``flag_unseen`` are the semi- and anti-join logic of the
-  splits: they shuffle only the scoring side and the *distinct* training keys.
+  splits: the *distinct* training keys are written and measured first, so a popular
+  item in the scoring rows needs no shuffle, or one that AQE can split.
 """
 
 from __future__ import annotations
@@ -16,6 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rateflow.session import new_work_dir
+from rateflow.sources.sinks import write_table
+
 # Largest dimension that is ever broadcast: at most this many rows, and at most this
 # many bytes of column values (strings measured, fixed-width types by their width).
 MAX_BROADCAST_ROWS = 2_000_000
@@ -89,6 +93,16 @@ def distinct_keys(df: DataFrame, key: str) -> DataFrame:
     return df.select(key).where(F.col(key).isNotNull()).distinct()
 
 
+def seen_keys(training: DataFrame, key: str) -> DataFrame:
+    """``distinct_keys`` written once and measured: marked for broadcast when proven small.
+
+    Larger keys stay a plain stored table, so that a join with them can be split where a
+    popular key makes it uneven.
+    """
+    keys = write_table(distinct_keys(training, key), new_work_dir(training.sparkSession, f"seen_{key}"))
+    return F.broadcast(keys) if fits_broadcast(keys) else keys
+
+
 def warm_rows(
     scoring: DataFrame, training: DataFrame, keys: Sequence[str] = ("item_id", "user_id")
 ) -> DataFrame:
@@ -98,7 +112,7 @@ def warm_rows(
     """
     out = scoring
     for key in keys:
-        out = out.join(distinct_keys(training, key), key, "left_semi")
+        out = out.join(seen_keys(training, key), key, "left_semi")
     return out.select(*scoring.columns)
 
 
@@ -111,8 +125,8 @@ def flag_unseen(
     """
     out = scoring
     for key in keys:
-        flag = "cold_" + key.removesuffix("_id")
-        seen = distinct_keys(training, key).withColumn("_seen", F.lit(True))
-        out = out.join(seen, key, "left").withColumn(flag, F.col("_seen").isNull()).drop("_seen")
+        seen = seen_keys(training, key).withColumnRenamed(key, "_seen")
+        flag = F.col("_seen").isNull()
+        out = out.join(seen, F.col(key) == F.col("_seen"), "left").withColumn("cold_" + key.removesuffix("_id"), flag).drop("_seen")
     flags = [c for c in out.columns if c not in scoring.columns]
     return out.select(*scoring.columns, *flags)

@@ -37,11 +37,16 @@ def load_archives(raw_lines: DataFrame, out_dir: str) -> DataFrame:
     """Parse, join, quarantine and write; returns the rows read back from ``out_dir``.
 
     In both tables each loaded archive also gets one row without ``line_no``, so that its
-    partition is replaced even when the new load has no other row for it.
+    partition is replaced even when the new load has no other row for it. Lines are parsed
+    once: the ratings lines are first written by status, and the catalogue beside them.
     """
+    parsed = new_work_dir(raw_lines.sparkSession, "parsed_lines")
     archives = raw_lines.select("archive").distinct()
-    joined = join_catalogue(L.parse_ratings(raw_lines), catalogue(raw_lines))
-    tables = {"quarantine": L.bad_lines(raw_lines), "ratings": joined}
+    checked = L.classify_rating_lines(raw_lines).where(F.col("status") != "empty")
+    checked = checked.withColumn("line", F.when(F.col("status") == "bad", F.col("line"))).drop("clean")
+    checked = write_table(checked, f"{parsed}/ratings_lines", partition_by=["status"])
+    items = write_table(catalogue(raw_lines), f"{parsed}/catalogue")
+    tables = {"quarantine": L.rejected_lines(checked), "ratings": join_catalogue(L.parsed_lines(checked), items)}
     for name, rows in tables.items():
         marked = rows.unionByName(archives, allowMissingColumns=True)
         tables[name] = write_table(marked, f"{out_dir}/{name}", partition_by=["archive"], replace_partitions_only=True)

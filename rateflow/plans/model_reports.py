@@ -238,11 +238,7 @@ def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
 def validation_split(spark: SparkSession, folder: str) -> DataFrame:
     """Graded enriched ratings labelled 'dev' or 'validation' (tables written)."""
     m = run(spark, folder, "validation_split")
-    return m.outer.labeled.select("rating_id", "user_id", "item_id", "rating", "ts", "title", "genres").where(
-        ~F.col("holdout")
-    ).withColumn("part", F.lit("dev")).unionByName(
-        m.outer.holdout.select("rating_id", "user_id", "item_id", "rating", "ts", "title", "genres", "part")
-    )
+    return m.outer.rows.select("rating_id", "user_id", "item_id", "rating", "ts", "title", "genres", "part")
 
 
 def tuning_split(spark: SparkSession, folder: str) -> DataFrame:
@@ -388,4 +384,4 @@ def score_new_ratings(spark: SparkSession, folder: str) -> DataFrame:
 def kfold_lambda_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """(reg_lambda, mean_rmse, best): the penalty chosen by five-fold cross-validation on dev."""
     m = run(spark, folder, "kfold_lambda_sweep")
-    return kfold_sweep(m.outer.dev, k=5, work_dir=f"{m.work_dir}/kfold")
+    return kfold_sweep(m.dev, k=5, work_dir=f"{m.work_dir}/kfold")

@@ -28,7 +28,8 @@ from rateflow.operators.joins import lookup_join, warm_rows
 from rateflow.operators.ranking import top_k
 from rateflow.operators.split import stratified_holdout
 from rateflow.operators.tuning import LAMBDA_GRID, best_lambda, lambda_sweep
-from rateflow.plans.splits import InnerSplit, OuterSplit, split_tuning, split_validation
+from rateflow.plans.splits import Split, split_tuning, split_validation
+from rateflow.session import new_work_dir
 from rateflow.sources.sinks import write_table
 
 MEAN_METHOD = "Just the average"
@@ -51,20 +52,28 @@ class ModelRun:
 
     # -- splits ---------------------------------------------------------------
     @cached_property
-    def outer(self) -> OuterSplit:
-        return split_validation(self.ratings, self.movies, f"{self.work_dir}/split")
+    def outer(self) -> Split:
+        return split_validation(self.ratings, self.movies, f"{self.work_dir}/tables")
 
     @cached_property
-    def inner(self) -> InnerSplit:
-        return split_tuning(self.outer.dev, f"{self.work_dir}/split")
+    def inner(self) -> Split:
+        return split_tuning(self.dev, f"{self.work_dir}/tables")
+
+    @property
+    def dev(self) -> DataFrame:
+        return self.outer.part("dev")
+
+    @property
+    def validation(self) -> DataFrame:
+        return self.outer.part("validation")
 
     @property
     def train(self) -> DataFrame:
-        return self.inner.train
+        return self.inner.part("train")
 
     @property
     def test(self) -> DataFrame:
-        return self.inner.test
+        return self.inner.part("test")
 
     # -- fits -----------------------------------------------------------------
     @cached_property
@@ -97,7 +106,7 @@ class ModelRun:
     @cached_property
     def final(self) -> EffectsModel:
         """Both shrunk effects refitted on all of dev, with the train mean."""
-        return fit_effects(self.outer.dev, self._chosen(), self.mu, f"{self.work_dir}/final")
+        return fit_effects(self.dev, self._chosen(), self.mu, f"{self.work_dir}/final")
 
     def _chosen(self) -> float:
         if self.reg_lambda is None:
@@ -118,7 +127,7 @@ class ModelRun:
         return scored(REGULARIZED_METHOD, rmse(predict(self.test, self.regularized)))
 
     def score_final(self) -> DataFrame:
-        return scored(FINAL_METHOD, rmse(predict(self.outer.validation, self.final)))
+        return scored(FINAL_METHOD, rmse(predict(self.validation, self.final)))
 
     def leaderboard(self) -> DataFrame:
         """(pos, method, rmse): the four test scores in a fixed order."""
@@ -138,17 +147,16 @@ class ModelRun:
 
     def predicted_vs_true(self, k: int = 10) -> DataFrame:
         """The k validation rows with the smallest rating_id, final prediction beside truth."""
-        head = top_k(self.outer.validation.select("rating_id", "user_id", "item_id", "rating"), k,
+        head = top_k(self.validation.select("rating_id", "user_id", "item_id", "rating"), k,
                      [F.col("rating_id")])
         return predict(head, self.final).select("pos", "rating_id", "pred", "rating")
 
     def train_and_evaluate(self) -> DataFrame:
-        """Runs every stage, writes every table and returns the five scores with pos."""
+        """Runs every stage, writes every table and returns the five scores with pos.
+
+        The splits write dev, validation, train and test, each once, as parts of their tables.
+        """
         out = self.work_dir
-        write_table(self.outer.dev, f"{out}/tables/dev")
-        write_table(self.outer.validation, f"{out}/tables/validation")
-        write_table(self.train, f"{out}/tables/train")
-        write_table(self.test, f"{out}/tables/test")
         write_table(self.final_model_table(), f"{out}/tables/final_model")
         board = write_table(self.leaderboard(), f"{out}/tables/leaderboard")
         final = self.score_final()
@@ -164,14 +172,16 @@ def _numbered(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def item_average_holdout_rmse(ratings: DataFrame, salt: str = "outer:1:") -> DataFrame:
+def item_average_holdout_rmse(ratings: DataFrame, salt: str = "outer:1:", work_dir: str | None = None) -> DataFrame:
     """(n_scored, rmse): how well an item's average predicts a rating it has not seen.
 
     Graded rows get the stratified holdout; the rest is train; held-out rows whose
-    item and user both occur in train are scored by mu + b_i.
+    item and user both occur in train are scored by mu + b_i. The labelled rows are
+    written once, under ``work_dir`` or a fresh folder.
     """
+    folder = work_dir or new_work_dir(ratings.sparkSession, "item_average")
     graded = ratings.where(is_graded("rating")).select("rating_id", "user_id", "item_id", "rating")
-    labeled = stratified_holdout(graded, salt=salt)
+    labeled = write_table(stratified_holdout(graded, salt=salt), f"{folder}/labeled", partition_by=["holdout"])
     train = labeled.where(~F.col("holdout"))
     scoring = warm_rows(labeled.where(F.col("holdout")), train)
     mu = global_mean(train)

@@ -4,12 +4,12 @@ Outer split (dev / validation): graded ratings, enriched with title and genres,
 get a stratified 10% holdout. A held-out row whose user and item both occur
 among the kept rows goes to validation; a cold one returns to dev, so no row is
 lost. Inner split (train / test): the same rule on dev with another salt, but
-cold held-out rows are dropped, and the warm ones form the test set.
+cold held-out rows are left out of both, and the warm ones form the test set.
 
-Both splits are written once to the shared work folder, partitioned by their
-label, so every later fit and score reads only the partition it needs and no
-executor loss forces the split to be recomputed. Only the held-out tenth goes
-through the warm/cold joins; the kept rows are never shuffled for it.
+Each split is written once to the shared work folder, with one partition for each
+part, so every later fit and score reads only the part it needs and no executor
+loss forces the split to be recomputed. Only the held-out tenth goes through the
+warm/cold joins; the kept rows are never shuffled for it.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rateflow.functions.columns import is_graded
-from rateflow.operators.joins import flag_unseen, lookup_join, warm_rows
+from rateflow.operators.joins import flag_unseen, lookup_join
 from rateflow.operators.split import stratified_holdout
 from rateflow.sources.sinks import write_table
 
@@ -29,31 +29,21 @@ INNER_SALT = "inner:1:"
 HOLDOUT_SHARE = "0.1"
 
 FACT_COLUMNS = ("rating_id", "user_id", "item_id", "rating", "ts")
-ENRICHED_COLUMNS = FACT_COLUMNS + ("title", "genres")
+#: What the fits and scores need; titles stay with dev and validation.
+MODEL_COLUMNS = FACT_COLUMNS + ("genres",)
 
 
 @dataclass
-class OuterSplit:
-    labeled: DataFrame  # every graded row: ENRICHED_COLUMNS, stratum, holdout
-    holdout: DataFrame  # held-out rows with cold_user, cold_item and part
-    dev: DataFrame
-    validation: DataFrame
+class Split:
+    """The rows of a split with ``stratum``, ``holdout`` and ``part``, and the names of its parts."""
 
+    rows: DataFrame
+    kept: str
+    held: str
 
-@dataclass
-class InnerSplit:
-    labeled: DataFrame  # every dev row with stratum, holdout
-    train: DataFrame
-    test: DataFrame
-    test_strata: DataFrame  # test rows with their stratum
-
-
-def graded_enriched(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Graded ratings left-joined to the catalogue (title, genres; NULL when unknown)."""
-    graded = ratings.where(is_graded("rating")).select(*FACT_COLUMNS)
-    return lookup_join(graded, movies.select("item_id", "title", "genres"), "item_id", "left").select(
-        *ENRICHED_COLUMNS
-    )
+    def part(self, name: str) -> DataFrame:
+        """Rows of one part, without the columns of the split."""
+        return self.rows.where(F.col("part") == name).drop("stratum", "holdout", "part")
 
 
 def label_holdout(df: DataFrame, salt: str, p: str = HOLDOUT_SHARE) -> DataFrame:
@@ -61,61 +51,45 @@ def label_holdout(df: DataFrame, salt: str, p: str = HOLDOUT_SHARE) -> DataFrame
     return stratified_holdout(df, p=p, salt=salt)
 
 
+def label_parts(df: DataFrame, salt: str, p: str, kept: str, held: str, cold: str) -> DataFrame:
+    """Labelled rows of ``df`` with ``part``: ``kept``, or of the holdout ``held``, or ``cold`` when
+    the user or item occurs in no kept row."""
+    labeled = label_holdout(df, salt, p)
+    stay = labeled.where(~F.col("holdout"))
+    out = flag_unseen(labeled.where(F.col("holdout")), stay)
+    part = F.when(F.col("cold_user") | F.col("cold_item"), cold).otherwise(held)
+    return stay.withColumn("part", F.lit(kept)).unionByName(out.withColumn("part", part).drop("cold_user", "cold_item"))
+
+
 def split_validation(
     ratings: DataFrame, movies: DataFrame, work_dir: str, p: str = HOLDOUT_SHARE, salt: str = OUTER_SALT
-) -> OuterSplit:
+) -> Split:
     """Graded ratings into dev and validation, written under ``work_dir``."""
-    # Labels depend on rating and rating_id only, so the passes that find them read the bare
-    # facts; the catalogue is joined once, in the pass that writes the labelled rows.
+    # Parts depend on the ratings only, so the passes that find them read the bare facts; the
+    # catalogue is joined once, in the pass that writes the rows.
     graded = ratings.where(is_graded("rating")).select(*FACT_COLUMNS)
-    labeled = lookup_join(
-        label_holdout(graded, salt, p), movies.select("item_id", "title", "genres"), "item_id", "left"
-    ).select(*ENRICHED_COLUMNS, "stratum", "holdout")
-    labeled = write_table(labeled, f"{work_dir}/outer_labeled", partition_by=["holdout"])
-    kept = labeled.where(~F.col("holdout"))
-    held = flag_unseen(labeled.where(F.col("holdout")), kept)
-    held = held.withColumn(
-        "part", F.when(F.col("cold_user") | F.col("cold_item"), F.lit("dev")).otherwise(F.lit("validation"))
-    )
-    held = write_table(held, f"{work_dir}/outer_holdout", partition_by=["part"])
-    dev = kept.select(*ENRICHED_COLUMNS).unionByName(
-        held.where(F.col("part") == "dev").select(*ENRICHED_COLUMNS)
-    )
-    validation = held.where(F.col("part") == "validation").select(*ENRICHED_COLUMNS)
-    return OuterSplit(labeled, held, dev, validation)
-
-
-def split_tuning(dev: DataFrame, work_dir: str, p: str = HOLDOUT_SHARE, salt: str = INNER_SALT) -> InnerSplit:
-    """Dev into train and a warm test set, written under ``work_dir``; cold test rows drop."""
-    labeled = write_table(
-        label_holdout(dev.select(*ENRICHED_COLUMNS), salt, p), f"{work_dir}/inner_labeled",
-        partition_by=["holdout"],
-    )
-    train = labeled.where(~F.col("holdout")).select(*ENRICHED_COLUMNS)
-    test = write_table(
-        warm_rows(labeled.where(F.col("holdout")), train).select(*ENRICHED_COLUMNS, "stratum"),
-        f"{work_dir}/inner_test",
-    )
-    return InnerSplit(labeled, train, test.select(*ENRICHED_COLUMNS), test)
-
-
-def split_report(outer: OuterSplit, inner: InnerSplit) -> DataFrame:
+    parts = label_parts(graded, salt, p, kept="dev", held="validation", cold="dev")
+    enriched = lookup_join(parts, movies.select("item_id", "title", "genres"), "item_id", "left")
+    columns = [*FACT_COLUMNS, "title", "genres", "stratum", "holdout", "part"]
+    return Split(write_table(enriched.select(*columns), f"{work_dir}/dev_validation", partition_by=["part"]), "dev", "validation")
+
+
+def split_tuning(dev: DataFrame, work_dir: str, p: str = HOLDOUT_SHARE, salt: str = INNER_SALT) -> Split:
+    """Dev into train and a warm test set, written under ``work_dir``; cold held-out rows are in neither."""
+    parts = label_parts(dev.select(*MODEL_COLUMNS), salt, p, kept="train", held="test", cold="dropped")
+    return Split(write_table(parts, f"{work_dir}/train_test", partition_by=["part"]), "train", "test")
+
+
+def split_report(outer: Split, inner: Split) -> DataFrame:
     """(stage, stratum, n_rows, n_holdout, n_kept, n_cold) for both splits."""
 
-    def stage(name: str, labeled: DataFrame, kept_ids: DataFrame) -> DataFrame:
-        sizes = labeled.groupBy("stratum").agg(
-            F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("holdout")).cast("long").alias("n_holdout")
-        )
-        kept = kept_ids.groupBy("stratum").agg(F.count(F.lit(1)).alias("n_kept"))
-        return sizes.join(kept, "stratum", "left").select(
-            F.lit(name).alias("stage"),
-            F.col("stratum").cast("int"),
-            "n_rows",
-            "n_holdout",
-            F.coalesce(F.col("n_kept"), F.lit(0)).cast("long").alias("n_kept"),
-            (F.col("n_holdout") - F.coalesce(F.col("n_kept"), F.lit(0))).cast("long").alias("n_cold"),
+    def stage(name: str, split: Split) -> DataFrame:
+        warm = F.col("part") == split.held
+        return split.rows.groupBy(F.lit(name).alias("stage"), F.col("stratum").cast("int").alias("stratum")).agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.count_if("holdout").alias("n_holdout"),
+            F.count_if(warm).alias("n_kept"),
+            F.count_if(F.col("holdout") & ~warm).alias("n_cold"),
         )
 
-    outer_kept = outer.holdout.where(F.col("part") == "validation").select("stratum")
-    inner_kept = inner.test_strata.select("stratum")
-    return stage("outer", outer.labeled, outer_kept).unionByName(stage("inner", inner.labeled, inner_kept))
+    return stage("outer", outer).unionByName(stage("inner", inner))

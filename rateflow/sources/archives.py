@@ -1,8 +1,8 @@
 """Read the members of zip archive drops as a line table.
 
 Each archive is one ``binaryFile`` row; a ``mapInPandas`` task opens it with the
-standard ``zipfile`` module and emits ``(archive, member, line_no, line)`` in
-bounded Arrow batches. Work spreads over archives: a zip cannot be split, so a
+standard ``zipfile`` module, unpacks its members line by line and emits
+``(archive, member, line_no, line)`` in bounded Arrow batches. Work spreads over archives: a zip cannot be split, so a
 single very large input should arrive as plain text instead (and the binary
 reader loads each file whole, up to 2 GB).
 """
@@ -12,6 +12,7 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -28,20 +29,13 @@ def _explode_archives(batches: Iterator[pd.DataFrame], members: tuple[str, ...])
                 for info in zf.infolist():
                     if info.is_dir() or (members and not info.filename.endswith(members)):
                         continue
-                    data = zf.read(info).decode("utf-8", errors="replace")
-                    lines = data.split("\n")
-                    if lines and lines[-1] == "":
-                        lines.pop()
-                    for start in range(0, len(lines), LINES_PER_BATCH):
-                        chunk = lines[start : start + LINES_PER_BATCH]
-                        yield pd.DataFrame(
-                            {
-                                "archive": path,
-                                "member": info.filename,
-                                "line_no": range(start + 1, start + 1 + len(chunk)),
-                                "line": chunk,
-                            }
-                        )
+                    with zf.open(info) as member:
+                        lines = (line.removesuffix(b"\n").decode("utf-8", errors="replace") for line in member)
+                        start = 1
+                        while chunk := list(islice(lines, LINES_PER_BATCH)):
+                            line_no = range(start, start + len(chunk))
+                            yield pd.DataFrame({"archive": path, "member": info.filename, "line_no": line_no, "line": chunk})
+                            start += len(chunk)
 
 
 def read_archive_lines(

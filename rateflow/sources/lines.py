@@ -97,8 +97,13 @@ def classify_rating_lines(raw_lines: DataFrame) -> DataFrame:
 
 def parse_ratings(raw_lines: DataFrame) -> DataFrame:
     """Typed ratings, one row per valid ratings.dat line, keyed by (archive, member, line_no)."""
+    return parsed_lines(classify_rating_lines(raw_lines))
+
+
+def parsed_lines(classified: DataFrame) -> DataFrame:
+    """The typed ratings among the rows of ``classify_rating_lines``."""
     return (
-        classify_rating_lines(raw_lines)
+        classified
         .where(F.col("status") == "parsed")
         .select(
             "archive",
@@ -114,11 +119,12 @@ def parse_ratings(raw_lines: DataFrame) -> DataFrame:
 
 def bad_lines(raw_lines: DataFrame) -> DataFrame:
     """Quarantine: non-empty ratings.dat lines that break a rule, line kept unchanged."""
-    return (
-        classify_rating_lines(raw_lines)
-        .where(F.col("status") == "bad")
-        .select("archive", "member", "line_no", "line", "reason")
-    )
+    return rejected_lines(classify_rating_lines(raw_lines))
+
+
+def rejected_lines(classified: DataFrame) -> DataFrame:
+    """The quarantine among the rows of ``classify_rating_lines``."""
+    return classified.where(F.col("status") == "bad").select("archive", "member", "line_no", "line", "reason")
 
 
 def item_id_of(field: Column) -> Column:

@@ -1,11 +1,20 @@
 """Effect models, RMSE and tuning on a hand-computed fixture."""
 
+import glob
+import os
+from bisect import bisect_left, bisect_right
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
+from report_checks import folder
 
+from rateflow.functions.columns import is_graded
 from rateflow.operators.effects import attach_effects, fit_effects, global_mean, predict, rmse
 from rateflow.operators.joins import warm_rows
 from rateflow.operators.tuning import best_lambda, kfold_lambda_sweep, lambda_sweep
+from rateflow.plans import explore, extensions, model_reports
+from rateflow.sources.tables import read_ratings
 
 SCHEMA = "rating_id BIGINT, user_id BIGINT, item_id BIGINT, rating DOUBLE"
 TRAIN = [(1, 1, 1, 5.0), (2, 1, 2, 3.0), (3, 2, 1, 4.0), (4, 2, 2, 2.0), (5, 3, 1, 3.0), (6, 3, 3, 1.0)]
@@ -142,6 +151,70 @@ def test_kfold_marks_single_best(spark):
     assert best["best"]
 
 
+def test_kfold_scores_match_plain_arithmetic(spark):
+    rows = [(i, i % 7, i % 5 + (i % 3), float(1 + (i * 7) % 9) / 2) for i in range(1, 200)] + [(200, 99, 1, 2.0)]
+
+    def fold_rmse(fold, lam):
+        train = [r for r in rows if r[0] % 5 != fold]
+        mu = sum(r[3] for r in train) / len(train)
+        shrunk = lambda values: sum(values) / (len(values) + lam)
+        b_i = {i: shrunk([r[3] - mu for r in train if r[2] == i]) for i in {r[2] for r in train}}
+        b_u = {u: shrunk([r[3] - mu - b_i[r[2]] for r in train if r[1] == u]) for u in {r[1] for r in train}}
+        errors = [r[3] - mu - b_i[r[2]] - b_u[r[1]] for r in rows if r[0] % 5 == fold and r[1] in b_u and r[2] in b_i]
+        return (sum(e * e for e in errors) / len(errors)) ** 0.5
+
+    got = kfold_lambda_sweep(spark.createDataFrame(rows, SCHEMA), k=5, lambdas=[0.0, 2.0]).collect()
+    want = {lam: sum(fold_rmse(fold, lam) for fold in range(5)) / 5 for lam in (0.0, 2.0)}
+    assert {r["reg_lambda"]: r["mean_rmse"] for r in got} == pytest.approx(want)
+
+
+def test_genre_and_year_effects_by_hand(spark, data):
+    from rateflow.plans.extensions import genre_effects_of, year_effects_of
+
+    train, _ = data
+    model = fit_effects(train, 1.0)
+    ts = F.when(F.col("rating_id") <= 4, 946684800).otherwise(978307200).cast("bigint")
+    train = train.withColumn("genres", F.when(F.col("item_id") == 1, "Drama")).withColumn("ts", ts)
+    genres = genre_effects_of(train, model)
+    assert {r["genres"]: r["b_g"] for r in genres.collect()} == pytest.approx({"Drama": 17 / 72, None: -41 / 144})
+    years = {r["rating_year"]: r["b_y"] for r in year_effects_of(train, model, genres).collect()}
+    assert years == pytest.approx({2000: 7 / 72, 2001: -77 / 432})
+
+
+def test_validation_ratings_reach_only_the_last_score(spark):
+    first = model_reports.run(spark, folder("sf0.001"), "first")
+    scores = [r["rmse"] for r in first.train_and_evaluate().orderBy("pos").collect()]
+    tables = {os.path.basename(p) for p in glob.glob(first.work_dir.removeprefix("file:") + "/tables/*")}
+    assert tables == {"dev_validation", "train_test", "final_model", "leaderboard", "scores"}
+
+    changed = model_reports.run(spark, folder("sf0.001"), "changed")
+    other = F.when(F.col("part") == "validation", 5.5 - F.col("rating")).otherwise(F.col("rating"))
+    changed.outer = replace(first.outer, rows=first.outer.rows.withColumn("rating", other))
+    again = [r["rmse"] for r in changed.train_and_evaluate().orderBy("pos").collect()]
+    assert again[:4] == pytest.approx(scores[:4]) and changed.reg_lambda == first.reg_lambda
+    assert abs(again[4] - scores[4]) > 0.01
+
+
+def test_approximate_reports_stay_near_exact_ones(spark):
+    source = folder("sf0.01")
+    exact = explore.distinct_counts(spark, source).first()
+    near = explore.approx_distinct_counts(spark, source).first()
+    assert all(abs(near[c] - exact[c]) <= 0.05 * exact[c] for c in ("n_users", "n_items"))
+    ratings = sorted(r[0] for r in read_ratings(spark, source).where(is_graded("rating")).select("rating").collect())
+    found = {r["q"]: r["value"] for r in explore.approx_rating_quantiles(spark, source).collect()}
+    assert set(found) == {0, 0.25, 0.5, 0.75, 1} and (found[0], found[1]) == (ratings[0], ratings[-1])
+    for q, value in found.items():
+        slack = 0.01 * len(ratings)
+        assert bisect_left(ratings, value) - slack <= q * len(ratings) <= bisect_right(ratings, value) + slack
+
+
+def test_factor_report_scores_the_model_with_and_without_factors(spark):
+    base, factored = extensions.residual_factor_model(spark, folder("sf0.001")).orderBy("rank").collect()
+    assert (base["rank"], factored["rank"]) == (0, 10)
+    plain = model_reports.score_regularized_model(spark, folder("sf0.001")).first()["rmse"]
+    assert base["rmse"] == pytest.approx(plain) and factored["rmse"] < 1.1 * plain
+
+
 def test_residual_factors_index_ids_beyond_32_bits(spark):
     from rateflow.operators.factors import residual_factors
 

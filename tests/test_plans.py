@@ -5,7 +5,8 @@ from report_checks import folder
 
 from rateflow.functions.columns import is_graded
 from rateflow.operators.split import stratified_holdout
-from rateflow.plans import explore
+from rateflow.operators.joins import warm_rows
+from rateflow.plans import explore, model_reports, quality
 from rateflow.plans.model_reports import run
 from rateflow.sources.tables import read_ratings
 
@@ -36,7 +37,7 @@ def test_model_plans_run_without_python(model_run):
 
 def test_fits_read_only_the_train_partition(model_run):
     plan = model_run.train.groupBy("item_id").count()._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(holdout" in plan
+    assert "PartitionFilters: [isnotnull(part" in plan
     assert "ReadSchema: struct<item_id:bigint>" in plan
 
 
@@ -64,3 +65,20 @@ def test_exploration_counts_come_from_one_scan(spark):
     plan = plan_of(profile_counts_table(read_ratings(spark, folder("sf0.01"))))
     assert plan.count("FileScan") == 1
     assert "Expand" in plan
+
+
+def test_removing_copies_needs_no_sort(spark):
+    plan = plan_of(quality.dedupe_ratings(spark, folder("sf0.001")))
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_scoring_rows_are_not_shuffled_for_few_keys(spark):
+    ratings = read_ratings(spark, folder("sf0.001"))
+    plan = plan_of(warm_rows(ratings, ratings.where("rating_id % 2 = 1")))
+    assert plan.count("BroadcastHashJoin") == 2 and "Exchange hashpartitioning" not in plan
+
+
+@pytest.mark.parametrize("report", [model_reports.stratified_split, model_reports.cold_rows])
+def test_holdout_reports_read_ratings_alone(spark, report):
+    plan = plan_of(report(spark, folder("sf0.001")))
+    assert "ratings.parquet" in plan and "movies.parquet" not in plan

@@ -2,6 +2,7 @@
 
 import random
 
+from rateflow.operators import recommend
 from rateflow.operators.effects import fit_effects
 from rateflow.operators.recommend import recommend_top_items
 
@@ -46,3 +47,12 @@ def test_equal_effects_break_ties_by_item_id(spark):
     rows = [(i, 1, i, 4.0) for i in range(1, 6)] + [(10 + i, 2, i, 4.0) for i in range(1, 4)]
     got, want = run(spark, rows, k=3, margin=1, depth=4)
     assert got == want
+
+
+def test_hundreds_of_equal_effects_need_no_more_candidates(spark, monkeypatch):
+    asked, free_ranks = [], recommend._free_ranks
+    monkeypatch.setattr(recommend, "_free_ranks", lambda users, want, n: asked.append(want) or free_ranks(users, want, n))
+    rows = [(i, 1, i, 4.0) for i in range(1, 401)] + [(1000 + i, 2 + i % 3, i, 4.0) for i in range(1, 10)]
+    got, want = run(spark, rows, k=5, margin=3)
+    assert got == want
+    assert set(asked) == {8}
