@@ -3,7 +3,7 @@
 import pytest
 from report_checks import assert_same_rows, duck, folder
 
-from rateflow.plans import explore, extensions, ingest, model_reports, quality, streams
+from rateflow.plans import evaluation, explore, extensions, ingest, merge, model_reports, quality, streams
 
 
 def _cases(module, names):
@@ -22,6 +22,8 @@ FAST = (
     )
     + _cases(quality, ["validate_ratings", "dedupe_ratings", "enrich_ratings", "rating_year", "write_results"])
     + _cases(ingest, ["parse_ratings", "parse_items", "cast_items", "bad_lines", "archive_manifest", "ingest_archives"])
+    + _cases(merge, ["merge_archives"])
+    + _cases(evaluation, ["backtest_by_year"])
 )
 
 MODEL = _cases(
@@ -37,7 +39,7 @@ MODEL = _cases(
 ) + _cases(
     extensions,
     ["genre_effects", "year_effects", "score_genre_year_model", "best_worst_items", "recommend_top_items"],
-) + _cases(streams, ["streaming_item_counts", "streaming_effects", "ingest_archives_stream"])
+) + _cases(evaluation, ["error_report"]) + _cases(streams, ["streaming_item_counts", "streaming_effects", "ingest_archives_stream"])
 
 
 @pytest.mark.parametrize("module,name", FAST)
