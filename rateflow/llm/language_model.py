@@ -36,7 +36,10 @@ BUCKETS = 1 << 13
 HISTORY = 4
 ROUNDS = 4
 BATCH = 4096
+SHORT_RUN = 12
 RATE = 0.15
+#: A weight row's past squared gradients are divided by this before they slow its pace.
+SLOWNESS = 16
 #: Taken off each count of a rare word, since words seen once or twice were often seen by chance.
 DISCOUNT = 0.75
 #: A word cannot hold a line end, so this stands for the end of a text.
@@ -148,12 +151,12 @@ def encode(docs: DataFrame, vocab: Vocabulary) -> DataFrame:
     return consult(chunked, chunks, ask, answer, use, ENCODED, QUESTION, np.dtype("f8"))
 
 
-def _histories(codes: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """All codes in a row, and the feature hashes of each: one column per feature."""
+def _histories(codes: list[np.ndarray], first: int = 0, step: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """Every ``step``-th of all codes in a row, and the feature hashes of each: one column per feature."""
     pad = np.full(HISTORY, WIDTH * WIDTH, np.uint64)
     flat = np.concatenate([x for text in codes for x in (pad, text.astype(np.uint64))])
     own = np.concatenate([x for text in codes for x in (np.zeros(HISTORY, bool), np.ones(len(text), bool))])
-    at = np.flatnonzero(own)
+    at = np.flatnonzero(own)[first::step]
     before = [flat[at - k] for k in range(1, HISTORY + 1)]
     features = [np.zeros(len(at), np.uint64), *(x + np.uint64((k + 1) << 20) for k, x in enumerate(before)), (before[0] << np.uint64(13)) + before[1] + np.uint64(1 << 40)]
     return flat[at].astype(np.int64), np.stack([mix(f) for f in features], 1)
@@ -167,15 +170,37 @@ def _rows(features: np.ndarray, salt: np.ndarray | int) -> np.ndarray:
     return rows
 
 
-def _log_softmax(table: np.ndarray, rows: np.ndarray) -> np.ndarray:
+def _logits(table: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The sum of each word's weight rows, less its largest value so that no exponential overflows."""
     logits = table.take(rows[:, 0], 0)
     for k in range(1, rows.shape[1]):
         logits += table.take(rows[:, k], 0)
     logits -= logits.max(1, keepdims=True)
-    logits -= np.log(np.exp(logits).sum(1, keepdims=True))
     return logits
 
 
+def _log_chance(table: np.ndarray, rows: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """The log of the softmax at each word's target."""
+    logits = _logits(table, rows)
+    own = logits[np.arange(len(target)), target]
+    return own - np.log(np.exp(logits, out=logits).sum(1))
+
+
+def _run_sums(values: np.ndarray, order: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Sums of the rows of ``values``, taken in ``order``, over the runs that begin at ``start``.
+
+    Most runs are short and are summed side by side, one row of each at a time; the rest of a long run is summed at once.
+    """
+    length = np.diff(start, append=len(order))
+    sums = values.take(order[start], 0)
+    for k in range(1, SHORT_RUN):
+        longer = np.flatnonzero(length > k)
+        sums[longer] += values.take(order[start[longer] + k], 0)
+    for i in np.flatnonzero(length > SHORT_RUN):
+        sums[i] += np.ones(length[i] - SHORT_RUN, values.dtype) @ values.take(order[start[i] + SHORT_RUN : start[i] + length[i]], 0)
+    return sums
+
+
 def first_weights(vocab: Vocabulary, once: float) -> np.ndarray:
     """Weights that give each class and frequent word its share of the training texts.
 
@@ -204,27 +229,26 @@ def _batches(column: pa.Array, size: int = 1 << 18) -> Iterator[list[np.ndarray]
 
 
 def _follow(table: np.ndarray, squares: np.ndarray, rows: np.ndarray, target: np.ndarray) -> None:
-    """One step along the gradient for a batch, each weight at a pace set by its past gradients."""
-    slope = np.exp(_log_softmax(table, rows))
+    """One step along the gradient for a batch, each weight row at a pace set by its past gradients."""
+    slope = _logits(table, rows)
+    np.exp(slope, out=slope)
+    slope /= slope.sum(1, keepdims=True)
     slope[np.arange(len(target)), target] -= 1
     for k in range(rows.shape[1]):
         order = np.argsort(rows[:, k], kind="stable")
         row = rows[order, k]
         start = np.flatnonzero(np.diff(row, prepend=row[0] + np.uint16(1)))
-        # Complex numbers are two floats, so that half as many additions give the same sums.
-        row, step = row[start], np.add.reduceat(slope.take(order, 0).view(np.complex64), start).view(np.float32)
-        past = squares.take(row, 0) + step * step
-        squares[row] = past
-        table[row] -= RATE * step / np.sqrt(past + 1)
+        row, step = row[start], _run_sums(slope, order, start)
+        squares[row] += np.einsum("ij,ij->i", step, step) / SLOWNESS
+        step *= (RATE / np.sqrt(squares[row] + 1))[:, None]
+        table[row] -= step
 
 
 def _learnt(weights: np.ndarray, turn: int, column: pa.Array, squares: np.ndarray) -> None:
     """Follows the gradient through every ROUNDS-th word of the texts, beginning with ``turn``."""
     for texts in _batches(column):
-        codes, features = _histories([text & ~ONCE for text in texts])
-        seen_once = np.concatenate(texts) & ONCE > 0
-        codes[seen_once] = UNKNOWN * WIDTH
-        codes, features = codes[turn::ROUNDS], features[turn::ROUNDS]
+        codes, features = _histories([text & ~ONCE for text in texts], turn, ROUNDS)
+        codes[np.concatenate(texts)[turn::ROUNDS] & ONCE > 0] = UNKNOWN * WIDTH
         order = np.random.default_rng(turn).permutation(len(codes))
         for start in range(0, len(codes), BATCH):
             at = order[start : start + BATCH]
@@ -244,7 +268,7 @@ def train(encoded: DataFrame, weights: np.ndarray) -> np.ndarray:
 
         def learn(batches: Iterator[pa.RecordBatch], shared=shared, turn=turn) -> Iterator[pa.RecordBatch]:
             own, words = shared.value.copy(), 0
-            squares = np.zeros_like(own)
+            squares = np.zeros(own.shape[:2], own.dtype)
             for batch in batches:
                 _learnt(own, turn, batch.column(0), squares)
                 words += batch.column(0).nbytes
@@ -272,10 +296,10 @@ def _text_scores(weights: np.ndarray, texts: list[np.ndarray]) -> np.ndarray:
     for start in range(0, len(codes), BATCH):
         kind, place = np.divmod(codes[start : start + BATCH], WIDTH)
         piece = features[start : start + BATCH]
-        part = _log_softmax(weights[0], _rows(piece, np.zeros(len(kind), np.int64)))[np.arange(len(kind)), kind].astype(np.float64)
+        part = _log_chance(weights[0], _rows(piece, np.zeros(len(kind), np.int64)), kind).astype(np.float64)
         inner = np.flatnonzero(kind < FREQUENT_CLASSES)
         if len(inner):
-            part[inner] += _log_softmax(weights[1], _rows(piece[inner], kind[inner]))[np.arange(len(inner)), place[inner]]
+            part[inner] += _log_chance(weights[1], _rows(piece[inner], kind[inner]), place[inner])
         score[start : start + BATCH] = part
     cuts = np.cumsum([0, *map(len, texts)])
     return np.add.reduceat(score, cuts[:-1]) / np.log(10)
