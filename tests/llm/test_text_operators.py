@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from rateflow.llm import components, fingerprints, language_model, line_dedup, mixing, ngram_join, piece_tokenizer, quality_rules, repeated_strings, toxicity, warc
+from rateflow.llm.consult import in_chunks
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 SCHEMA = "doc_id bigint, text string, source string, chunk string, id string, size string"
@@ -114,7 +115,10 @@ def test_components_of_a_long_path(spark):
     assert {tuple(r) for r in components.components(edges).collect()} == {(f"{i:03}", "000") for i in range(1, 41)} | {("y", "x")}
 
 
-def test_repeated_strings(docs, no_docs, rows):
+@pytest.mark.parametrize("many", [repeated_strings.MANY, 3, 0])
+def test_repeated_strings(docs, no_docs, rows, many, monkeypatch):
+    monkeypatch.setattr(repeated_strings, "MANY", many)
+    monkeypatch.setattr(repeated_strings, "in_chunks", lambda df: in_chunks(df, 5000))
     seen, want = set(), {}
     for i, t, *_ in sorted(rows, key=lambda r: r[0]):
         data = (t or "").encode()
@@ -130,6 +134,27 @@ def test_repeated_strings(docs, no_docs, rows):
     assert repeated_strings.drop_repeated_strings(no_docs).count() == 0
 
 
+def test_anchors_are_dealt_evenly():
+    keys = repeated_strings.anchors(np.random.default_rng(4).bytes(50000))[0]
+    assert np.bincount((keys >> np.uint64(62)).astype(int), minlength=4).min() > len(keys) / 5
+
+
+def test_no_bucket_holds_all_surroundings_of_a_common_passage(spark, monkeypatch):
+    # Made-up texts that share a passage, each with other words before and after it.
+    draw = np.random.default_rng(8)
+    text = lambda n: "".join(draw.choice(list("abcdefgh "), n))
+    passage, sizes = text(300), []
+    rows = [(i, text(150) + passage + text(150)) for i in range(60)]
+    monkeypatch.setattr(repeated_strings, "MANY", 10)
+    monkeypatch.setattr(repeated_strings, "in_chunks", lambda df: in_chunks(df, 5000))
+    monkeypatch.setattr(repeated_strings, "stored", lambda df, name: sizes.extend(df.where("bucket >= 0").collect()) or df)
+    got = {r["doc_id"]: r["n_removed"] for r in repeated_strings.drop_repeated_strings(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert got[0] == 0 and all(300 <= got[i] < 310 for i in range(1, 60))
+    chunks = 1 + sum(len(t) for _, t in rows) // 5000
+    around = np.concatenate([np.frombuffer(r["data"], repeated_strings.AROUND) for r in sizes if r["bucket"] < chunks] or [np.zeros(0, repeated_strings.AROUND)])
+    assert np.unique(around["key"], return_counts=True)[1].max(initial=0) <= 10
+
+
 def test_fingerprints_choose_each_windows_rightmost_minimum(docs):
     text = "abab" * 60 + "".join(np.random.default_rng(2).choice(list("abc é"), 900))
     hashes = fingerprints.gram_hashes(np.frombuffer(text.encode("utf-32-le"), np.uint32), 16).tolist()
