@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 GRAM = 16
-WINDOW = 64
+#: Small enough that short texts, too, have several hashes and stay alike after an edit.
+WINDOW = 16
 #: Hashes looked at together; longer texts are read in overlapping pieces of so many.
 PIECE = 1 << 20
 

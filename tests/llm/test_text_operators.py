@@ -155,16 +155,24 @@ def test_no_bucket_holds_all_surroundings_of_a_common_passage(spark, monkeypatch
     assert np.unique(around["key"], return_counts=True)[1].max(initial=0) <= 10
 
 
-def test_fingerprints_choose_each_windows_rightmost_minimum(docs):
+@pytest.mark.parametrize("window", [fingerprints.WINDOW, 64])
+def test_fingerprints_choose_each_windows_rightmost_minimum(docs, window):
     text = "abab" * 60 + "".join(np.random.default_rng(2).choice(list("abc é"), 900))
     hashes = fingerprints.gram_hashes(np.frombuffer(text.encode("utf-32-le"), np.uint32), 16).tolist()
-    want = {max((-h, i + k) for k, h in enumerate(hashes[i : i + 64])) for i in range(len(hashes) - 63)}
-    assert {(-int(h), int(at)) for h, at in fingerprints.fingerprint(text)} == want
+    want = {max((-h, i + k) for k, h in enumerate(hashes[i : i + window])) for i in range(len(hashes) - window + 1)}
+    assert {(-int(h), int(at)) for h, at in fingerprints.fingerprint(text, window=window)} == want
     assert fingerprints.likeness(fingerprints.fingerprint(None), fingerprints.fingerprint("")) == 1
     got = fingerprints.fingerprint_texts(docs, {"print": "text"}, {"like": ("text", "text")}, drop=("text",)).collect()
     assert {r["like"] for r in got} == {1.0} and len({r["print"] for r in got if r["doc_id"] in (0, 200, 201)}) == 1
 
 
+def test_short_texts_stay_alike_after_an_edit():
+    draw = np.random.default_rng(6)
+    text = lambda n: "".join(draw.choice(list("abcdefghijklmnop "), n))
+    alike = [fingerprints.likeness(fingerprints.fingerprint(kept + text(20)), fingerprints.fingerprint(kept + text(20))) for kept in (text(60) for _ in range(200))]
+    assert np.mean(np.array(alike) == 0) < 0.02
+
+
 def test_piece_tokens_match_the_original_library(docs, rows):
     model = piece_tokenizer.model_bytes()
     original = sentencepiece.SentencePieceProcessor(model_proto=model)
