@@ -29,7 +29,7 @@ TOXIC_TEXTS, CLEAN_TEXTS = 1000, 3000
 #: Evidence counts as if so many texts of the usual mix had held each word besides.
 PRIOR = 5.0
 #: Steps along the gradient, each with so many texts, whatever the number of texts.
-STEPS, STEP_TEXTS = 250, 128
+STEPS, STEP_TEXTS = 750, 64
 WINDOWS_AT_ONCE = 2048
 
 

@@ -236,6 +236,10 @@ def test_toxicity_on_held_out_texts(monkeypatch):
     assert (logits > 0).tolist() == [False, True, False, True, False, True]
 
 
+def test_toxicity_reads_each_labelled_text_twelve_times():
+    assert toxicity.STEPS * toxicity.STEP_TEXTS >= 12 * (toxicity.TOXIC_TEXTS + toxicity.CLEAN_TEXTS)
+
+
 def test_stages_keep_the_columns_of_documents(spark, docs):
     rows = docs
     for name, stage in corpus_pipeline.STAGES[1:4]:
