@@ -28,7 +28,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 #: Texts of one library call; a call's token objects are the operator's largest memory.
-CALL_CHARS = 1 << 23
+CALL_CHARS = 1 << 20
 
 
 @dataclass
