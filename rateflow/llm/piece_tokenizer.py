@@ -12,6 +12,7 @@ import re
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -27,8 +28,13 @@ MARK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
-#: Texts of one library call; a call's token objects are the operator's largest memory.
-CALL_CHARS = 1 << 20
+#: Characters of the texts whose repeated parts are encoded once.
+RUN_CHARS = 1 << 23
+#: Characters of one library call; a call's token objects would be the operator's largest memory.
+CALL_CHARS = 1 << 18
+
+
+_MARK_BYTES = np.frombuffer(MARK.encode(), np.uint8)
 
 
 @dataclass
@@ -109,7 +115,7 @@ class PieceTokenizer:
         if model.kind == BPE:
             core = models.BPE(
                 vocab={piece: i for i, (piece, _, _) in enumerate(model.pieces)}, merges=_merges(model, ids),
-                unk_token=model.pieces[unknown][0], fuse_unk=True, byte_fallback=model.byte_fallback,
+                unk_token=model.pieces[unknown][0], fuse_unk=True, byte_fallback=model.byte_fallback, cache_capacity=0,
             )
         elif model.kind == UNIGRAM:
             core = models.Unigram([(p, s) for p, s, _ in model.pieces], unk_id=unknown, byte_fallback=model.byte_fallback)
@@ -117,8 +123,7 @@ class PieceTokenizer:
             raise ValueError(f"model type {model.kind} is neither unigram (1) nor BPE (2)")
         self.library = Tokenizer(core)
         self.charsmap = normalizers.Precompiled(model.charsmap) if model.charsmap else None
-        reaches_over = any(MARK in piece.lstrip(MARK) for piece, _, kind in model.pieces if kind != CONTROL)
-        self.parts = re.compile(".+" if reaches_over else f"{MARK}+[^{MARK}]*|[^{MARK}]+", re.DOTALL)
+        self.whole = any(MARK in piece.lstrip(MARK) for piece, _, kind in model.pieces if kind != CONTROL)
         self.piece_bytes = pa.array([self._bytes(*piece) for piece in model.pieces], pa.binary())
 
     @staticmethod
@@ -136,16 +141,30 @@ class PieceTokenizer:
             text = re.sub(" {2,}", " ", text).strip(" ")
         return (" " * (self.model.add_prefix and text != "") + text).replace(" ", MARK)
 
+    def _parts(self, texts: list[bytes]) -> tuple[pa.StringArray, np.ndarray]:
+        """The parts of all texts, and where among them each text starts and the last one ends."""
+        joined = b"".join(texts)
+        data, ends = np.frombuffer(joined, np.uint8), np.cumsum([0, *map(len, texts)])
+        starts = np.zeros(len(data) + 3, bool)
+        if not self.whole and len(data) > 2:
+            marks = (data[:-2] == _MARK_BYTES[0]) & (data[1:-1] == _MARK_BYTES[1]) & (data[2:] == _MARK_BYTES[2])
+            starts[: len(marks)] = marks
+            starts[3 : len(marks)] &= ~marks[:-3]  # only the first mark of a run
+        starts[ends] = True
+        offsets = np.flatnonzero(starts[: len(data) + 1])
+        parts = pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(joined))
+        return parts, np.searchsorted(offsets, ends)
+
     def encode(self, texts: list[str]) -> pa.ListArray:
         """The token ids of each text."""
-        parts, cuts = [], [0]
-        for text in texts:
-            parts += self.parts.findall(self.normal(text))
-            cuts.append(len(parts))
-        coded = pa.array(parts, pa.string()).dictionary_encode()
-        ids = [e.ids for e in self.library.encode_batch_fast(coded.dictionary.to_pylist(), add_special_tokens=False)]
-        known = np.fromiter(chain.from_iterable(ids), np.int32)
-        size = np.fromiter(map(len, ids), np.int64, len(ids))
+        parts, cuts = self._parts([self.normal(text).encode() for text in texts])
+        coded = parts.dictionary_encode()
+        ids, sizes = [np.zeros(0, np.int32)], []
+        for call in _runs(coded.dictionary.to_pylist(), CALL_CHARS):
+            found = [e.ids for e in self.library.encode_batch_fast(call, add_special_tokens=False)]
+            ids.append(np.fromiter(chain.from_iterable(found), np.int32))
+            sizes += map(len, found)
+        known, size = np.concatenate(ids), np.array(sizes, np.int64)
         code = coded.indices.to_numpy()
         ends = np.concatenate([[0], np.cumsum(size[code])]).astype(np.int64)
         first = (np.cumsum(size) - size)[code] - ends[:-1]
@@ -159,11 +178,17 @@ class PieceTokenizer:
         return pc.replace_substring_regex(joined, r"\A ", "") if self.model.add_prefix else joined
 
 
-def _calls(texts: list[str]) -> Iterator[list[str]]:
-    """Runs of texts of about CALL_CHARS characters together; a longer text is a run of its own."""
+@lru_cache(maxsize=1)
+def tokenizer_of(model: bytes) -> PieceTokenizer:
+    """The tokenizer of a model file's bytes, built once per process."""
+    return PieceTokenizer(read_model(model))
+
+
+def _runs(texts: list[str], chars: int) -> Iterator[list[str]]:
+    """Runs of texts of about ``chars`` characters together; a longer text is a run of its own."""
     run, size = [], 0
     for text in texts:
-        if run and size + len(text) > CALL_CHARS:
+        if run and size + len(text) > chars:
             yield run
             run, size = [], 0
         run.append(text)
@@ -182,10 +207,10 @@ def encode_texts(docs: DataFrame, model: bytes, id_column: str = "doc_id", text_
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = PieceTokenizer(read_model(shared.value))
+        tokenizer = tokenizer_of(shared.value)
         for batch in batches:
             at = 0
-            for texts in _calls(pc.fill_null(batch.column(1), "").to_pylist()):
+            for texts in _runs(pc.fill_null(batch.column(1), "").to_pylist(), RUN_CHARS):
                 ids = tokenizer.encode(texts)
                 restored = pc.equal(tokenizer.decode(ids), pa.array(texts, pa.string()).cast(pa.binary()))
                 columns = [batch.column(0).slice(at, len(texts)), pc.list_value_length(ids).cast(pa.int64()), ids, restored]
@@ -202,7 +227,7 @@ def decode_texts(tokens: DataFrame, model: bytes, id_column: str = "doc_id", ids
     shared = tokens.sparkSession.sparkContext.broadcast(model)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = PieceTokenizer(read_model(shared.value))
+        tokenizer = tokenizer_of(shared.value)
         for batch in batches:
             lists = pa.array(batch.column(1).to_pylist(), pa.list_(pa.int32()))
             found = tokenizer.decode(pc.fill_null(lists, pa.scalar([], lists.type)))
