@@ -9,7 +9,7 @@ whole. Each distance found is a candidate period, kept if it extends to a long e
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -186,7 +186,8 @@ def _searched(texts: list[list[bytes]]) -> Iterator[tuple[np.ndarray, bytes]]:
         yield own, b" ".join(words)
 
 
-def _in_groups(texts: list[list[bytes]]) -> Iterator[list[list[bytes]]]:
+def _in_groups(texts: Iterable[list[bytes]]) -> Iterator[list[list[bytes]]]:
+    """Texts in groups of about WORDS_AT_ONCE words; only one group is held."""
     group, size = [], 0
     for words in texts:
         if group and size + len(words) > WORDS_AT_ONCE:
@@ -212,7 +213,7 @@ def find_runs(docs: DataFrame, id_column: str = "doc_id", text_column: str = "te
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
-            for group in _in_groups([(text or "").encode().split() for text in batch.column(1).to_pylist()]):
+            for group in _in_groups((text or "").encode().split() for text in batch.column(1).to_pylist()):
                 runs, kept = zip(*_searched(group))
                 joined = np.concatenate(runs)
                 ends = pa.array(np.cumsum([0, *map(len, runs)]), pa.int32())
