@@ -18,7 +18,7 @@ recomputed with a wider one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rateflow.operators.effects import EffectsModel
@@ -30,6 +30,11 @@ from rateflow.sources.sinks import write_table
 DEFAULT_DEPTH = 1000
 
 
+def nth_free(ranks: Column, n: Column) -> Column:
+    """The ``n``-th rank, from 1, that is missing in the sorted array ``ranks``."""
+    return F.aggregate(ranks, n, lambda at, rank: at + F.when(rank <= at, 1).otherwise(0))
+
+
 def _free_ranks(users: DataFrame, want: int, n_items: int) -> DataFrame:
     """Rows (user_id, b_u, j, rank) for the first ``want`` free ranks of each user.
 
@@ -37,8 +42,7 @@ def _free_ranks(users: DataFrame, want: int, n_items: int) -> DataFrame:
     """
     n_free = F.lit(n_items) - F.size("ranks")
     out = users.withColumn("j", F.explode(F.sequence(F.lit(1), F.least(F.lit(want), n_free))))
-    rank = F.aggregate("ranks", F.col("j"), lambda acc, r: acc + F.when(r <= acc, 1).otherwise(0))
-    return out.withColumn("rank", rank).drop("ranks")
+    return out.withColumn("rank", nth_free(F.col("ranks"), F.col("j"))).drop("ranks")
 
 
 def recommend_top_items(

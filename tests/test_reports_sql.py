@@ -3,7 +3,7 @@
 import pytest
 from report_checks import assert_same_rows, duck, folder
 
-from rateflow.plans import evaluation, explore, extensions, ingest, merge, model_reports, quality, streams
+from rateflow.plans import evaluation, explore, extensions, ingest, merge, model_reports, quality, recommendations, streams
 
 
 def _cases(module, names):
@@ -39,7 +39,7 @@ MODEL = _cases(
 ) + _cases(
     extensions,
     ["genre_effects", "year_effects", "score_genre_year_model", "best_worst_items", "recommend_top_items"],
-) + _cases(evaluation, ["error_report"]) + _cases(streams, ["streaming_item_counts", "streaming_effects", "ingest_archives_stream"])
+) + _cases(recommendations, ["recommend_top_items_with_genre_year", "evaluate_recommendations"]) + _cases(evaluation, ["error_report"]) + _cases(streams, ["streaming_item_counts", "streaming_effects", "ingest_archives_stream"])
 
 
 @pytest.mark.parametrize("module,name", FAST)
