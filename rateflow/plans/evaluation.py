@@ -1,7 +1,8 @@
 """Where and when the rating model errs.
 
 * a backtest that predicts each year's ratings from the years before it,
-* the final model's validation error by kind of item, user, genre, year and rating.
+* the final model's validation error by kind of item, user, genre, year and rating,
+* intervals of the test scores, which show whether a model's gain could be chance.
 
 The ``*_SQL`` constants restate the reports over the tables ``ratings`` and ``movies``.
 """
@@ -12,9 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rateflow.functions.columns import is_graded, utc_year
+from rateflow.operators.effects import predict
 from rateflow.operators.genres import genre_pieces
+from rateflow.operators.intervals import bootstrap_scores
 from rateflow.operators.joins import lookup_join
 from rateflow.plans.model_reports import GRADES_SQL, SPLIT_CTES, run
+from rateflow.plans.modeling import ITEM_METHOD, ITEM_USER_METHOD, MEAN_METHOD, REGULARIZED_METHOD
 from rateflow.session import new_work_dir
 from rateflow.sources.sinks import write_table
 from rateflow.sources.tables import read_ratings
@@ -151,3 +155,16 @@ def error_report(spark: SparkSession, folder: str) -> DataFrame:
     rows = lookup_join(rows, m.final.items, "item_id", "left", dim_rows=m.final.n_items)
     rows = lookup_join(rows, m.final.users, "user_id", "left", dim_rows=m.final.n_users)
     return errors_by_segment(rows.withColumn("pred", F.lit(m.final.mu) + F.col("b_i") + F.col("b_u")))
+
+
+def score_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Each model's test RMSE and its gain over the model before it, with 95% bootstrap intervals."""
+    m = run(spark, folder, "score_intervals")
+    rows = m.test.select("rating_id", "user_id", "item_id", "rating").withColumn("mean", F.lit(m.mu))
+    rows = predict(rows, m.plain, use_users=False, pred="item")
+    rows = predict(predict(rows, m.plain, pred="item_user"), m.regularized, pred="regularized")
+    models = {"mean": MEAN_METHOD, "item": ITEM_METHOD, "item_user": ITEM_USER_METHOD, "regularized": REGULARIZED_METHOD}
+    errors = rows.select("rating_id", *((F.col("rating") - F.col(name)).alias(name) for name in models))
+    found = [(pos, method, *scores) for pos, (method, scores) in enumerate(zip(models.values(), bootstrap_scores(errors, list(models))), 1)]
+    bounds = "rmse double, rmse_lo double, rmse_hi double, gain double, gain_lo double, gain_hi double"
+    return spark.createDataFrame(found, f"pos int, method string, {bounds}")

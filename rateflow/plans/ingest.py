@@ -9,14 +9,17 @@ twice. The ``*_SQL`` constants restate the reports over the table ``raw_lines``.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rateflow.operators.joins import lookup_join
 from rateflow.session import new_work_dir
 from rateflow.sources import lines as L
+from rateflow.sources.archives import unpack_archives
 from rateflow.sources.sinks import write_table
-from rateflow.sources.tables import read_raw_lines
+from rateflow.sources.tables import read_archives, read_raw_lines
 
 INGEST_COLUMNS = ("archive", "line_no", "user_id", "item_id", "rating", "ts", "title", "genres")
 
@@ -36,9 +39,8 @@ def join_catalogue(ratings: DataFrame, items: DataFrame) -> DataFrame:
 def load_archives(raw_lines: DataFrame, out_dir: str) -> DataFrame:
     """Parse, join, quarantine and write; returns the rows read back from ``out_dir``.
 
-    In both tables each loaded archive also gets one row without ``line_no``, so that its
-    partition is replaced even when the new load has no other row for it. Lines are parsed
-    once: the ratings lines are first written by status, and the catalogue beside them.
+    A reload replaces all that the two tables held of its archives. Lines are parsed once: the
+    ratings lines are first written by status, and the catalogue beside them.
     """
     parsed = new_work_dir(raw_lines.sparkSession, "parsed_lines")
     archives = raw_lines.select("archive").distinct()
@@ -48,9 +50,24 @@ def load_archives(raw_lines: DataFrame, out_dir: str) -> DataFrame:
     items = write_table(catalogue(raw_lines), f"{parsed}/catalogue")
     tables = {"quarantine": L.rejected_lines(checked), "ratings": join_catalogue(L.parsed_lines(checked), items)}
     for name, rows in tables.items():
-        marked = rows.unionByName(archives, allowMissingColumns=True)
-        tables[name] = write_table(marked, f"{out_dir}/{name}", partition_by=["archive"], replace_partitions_only=True)
-    return tables["ratings"].where("line_no IS NOT NULL")
+        path = f"{out_dir}/{name}"
+        tables[name] = write_table(rows, path, partition_by=["archive"], replace_partitions_only=True)
+        without = archives.join(rows.select("archive").distinct(), "archive", "left_anti")
+        _empty_partitions(tables[name], without)
+    return tables["ratings"]
+
+
+def _empty_partitions(table: DataFrame, archives: DataFrame) -> None:
+    """Overwrites what ``table``, partitioned by archive, still holds of ``archives`` with no rows.
+
+    A write replaces only partitions that it has rows for. The others are few: archives that were
+    loaded before and now lack rows of this kind.
+    """
+    files = table.select("archive", F.input_file_name().alias("file")).join(archives, "archive", "left_semi")
+    folders = {unquote(row["file"]).rsplit("/", 1)[0] for row in files.select("file").distinct().collect()}
+    nothing = table.drop("archive").where("false")
+    for folder in sorted(folders):
+        table.sparkSession.createDataFrame([], nothing.schema).write.mode("overwrite").parquet(folder)
 
 
 # ------------------------------------------------------------------- SQL
@@ -133,6 +150,16 @@ LEFT JOIN (SELECT * FROM ({PARSE_ITEMS_SQL}) WHERE item_id IS NOT NULL) c
 
 
 # ----------------------------------------------------------------- reports
+def archive_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all members of the sound zip archives; damaged ones are listed in a written table."""
+    out = new_work_dir(spark, "archive_lines")
+    # Few archives share a file, so they are dealt out first; their packed bytes are small beside the lines.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    unpacked = write_table(unpack_archives(read_archives(spark, folder).repartition(tasks, "archive")), f"{out}/unpacked")
+    write_table(unpacked.where("problem IS NOT NULL").select("archive", "problem"), f"{out}/damaged")
+    return unpacked.where("problem IS NULL").drop("problem")
+
+
 def parse_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Typed ratings from every ratings.dat line that parses, with its line identity."""
     return L.parse_ratings(read_raw_lines(spark, folder))

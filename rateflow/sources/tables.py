@@ -1,4 +1,4 @@
-"""Readers for the three stored tables, always with declared schemas.
+"""Readers for the stored tables, always with declared schemas.
 
 Declaring the schema skips inference and pins the column types the rest of the
 library relies on; Parquet then prunes columns and pushes filters into the scan.
@@ -39,7 +39,9 @@ RAW_LINES_SCHEMA = T.StructType(
     ]
 )
 
-SCHEMAS = {"ratings": RATINGS_SCHEMA, "movies": MOVIES_SCHEMA, "raw_lines": RAW_LINES_SCHEMA}
+ARCHIVES_SCHEMA = T.StructType([T.StructField("archive", T.StringType()), T.StructField("content", T.BinaryType())])
+
+SCHEMAS = {"ratings": RATINGS_SCHEMA, "movies": MOVIES_SCHEMA, "raw_lines": RAW_LINES_SCHEMA, "archives": ARCHIVES_SCHEMA}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -57,3 +59,7 @@ def read_movies(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_raw_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "raw_lines")
+
+
+def read_archives(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "archives")

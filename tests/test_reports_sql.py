@@ -3,7 +3,7 @@
 import pytest
 from report_checks import assert_same_rows, duck, folder
 
-from rateflow.plans import evaluation, explore, extensions, ingest, merge, model_reports, quality, recommendations, streams
+from rateflow.plans import evaluation, explore, extensions, features, ingest, merge, model_reports, quality, recommendations, streams
 
 
 def _cases(module, names):
@@ -24,6 +24,7 @@ FAST = (
     + _cases(ingest, ["parse_ratings", "parse_items", "cast_items", "bad_lines", "archive_manifest", "ingest_archives"])
     + _cases(merge, ["merge_archives"])
     + _cases(evaluation, ["backtest_by_year"])
+    + _cases(features, ["features_at_rating_time"])
 )
 
 MODEL = _cases(
