@@ -15,7 +15,7 @@ COMMON_SHARE = 1000
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Writes ``df`` to the shared work folder and reads it back, which cuts its lineage."""
     path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
