@@ -26,6 +26,8 @@ INPUTS = 2
 GRAM = 5
 #: The network is fitted on at most so many labelled texts of each kind, drawn by a hash of their ids.
 TOXIC_TEXTS, CLEAN_TEXTS = 1000, 3000
+#: Longer texts are scored but not learnt from, which bounds what the driver gathers.
+LEARNT_BYTES = 1 << 16
 #: Evidence counts as if so many texts of the usual mix had held each word besides.
 PRIOR = 5.0
 #: Steps along the gradient, each with so many texts, whatever the number of texts.
@@ -186,9 +188,13 @@ def fit(texts: list[str], labels: np.ndarray, seed: int = 0) -> tuple[Evidence,
     return evidence, network
 
 
-def fit_on_labels(docs: DataFrame, labels: DataFrame, learn: str) -> tuple[Evidence, Network]:
-    """Fits on at most TOXIC_TEXTS and CLEAN_TEXTS of ``docs`` that have a label and meet the condition ``learn``."""
+def fit_on_labels(docs: DataFrame, labels: DataFrame, learn: str) -> tuple[Evidence, Network] | None:
+    """Fits on at most TOXIC_TEXTS and CLEAN_TEXTS of ``docs`` that have a label and meet the condition ``learn``.
+
+    None if there are not texts of both kinds.
+    """
     chosen = []
+    docs = docs.where(F.coalesce(F.octet_length("text"), F.lit(0)) <= LEARNT_BYTES)
     for label, most in ((1, TOXIC_TEXTS), (0, CLEAN_TEXTS)):
         ids = labels.where(F.col("toxic") == label).where(learn).select("doc_id").distinct()
         ids = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
@@ -196,12 +202,17 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, learn: str) -> tuple[Evide
         chosen += [(row["doc_id"], row["text"] or "", label) for row in rows]
     chosen.sort()
     if len({label for *_, label in chosen}) < 2:
-        raise ValueError("labels of toxic and of clean texts are needed")
+        return None
     return fit([text for _, text, _ in chosen], np.array([label for *_, label in chosen]))
 
 
-def score_texts(docs: DataFrame, model: tuple[Evidence, Network]) -> DataFrame:
-    """Adds ``toxic_score``, from 0 to 1, which follows from ``text`` alone. NULL counts as an empty text."""
+def score_texts(docs: DataFrame, model: tuple[Evidence, Network] | None) -> DataFrame:
+    """Adds ``toxic_score``, from 0 to 1, which follows from ``text`` alone; it is 0 without a model.
+
+    NULL counts as an empty text. A column of this name is replaced.
+    """
+    if model is None:
+        return docs.withColumn("toxic_score", F.lit(0.0))
     shared = docs.sparkSession.sparkContext.broadcast(model)
     kept = docs.drop("toxic_score")
 
