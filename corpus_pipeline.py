@@ -15,19 +15,29 @@ from rateflow.operators.joins import fits_broadcast, lookup_join
 from rateflow.session import table_path
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """doc_id and text beside all other columns in one, so that operators can add columns of any name."""
+    others = [F.col(name).alias(f"c{i}") for i, name in enumerate(docs.columns) if name not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(F.lit(True).alias("row"), *others).alias("others"))
+
+
+def _unpacked(rows: DataFrame, names: list[str]) -> DataFrame:
+    return rows.select(*(F.col(name if name in ("doc_id", "text") else f"others.c{i}").alias(name) for i, name in enumerate(names)))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that score under 0.5 by a network fitted to the labels in ``folder``."""
     labels = spark.read.parquet(table_path(folder, "labels"))
-    scored = toxicity.score_texts(docs, toxicity.fit_on_labels(docs, labels, "true"))
-    return scored.where("toxic_score < 0.5").select(*docs.columns)
+    scored = toxicity.score_texts(_packed(docs), toxicity.fit_on_labels(docs, labels, "true"))
+    return _unpacked(scored.where("toxic_score < 0.5"), docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents without the lines that stand in three or more, but for the last of these."""
-    kept = line_dedup.drop_repeated_lines(docs)
+    kept = _unpacked(line_dedup.drop_repeated_lines(_packed(docs)), docs.columns)
     if "n_chars" in docs.columns:
         kept = kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return kept.select(*docs.columns)
+    return kept
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
