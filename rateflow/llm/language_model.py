@@ -19,6 +19,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -35,7 +36,7 @@ UNKNOWN = WIDTH - 1
 BUCKETS = 1 << 13
 HISTORY = 4
 ROUNDS = 4
-BATCH = 4096
+BATCH = 8192
 SHORT_RUN = 12
 RATE = 0.15
 #: A weight row's past squared gradients are divided by this before they slow its pace.
@@ -50,9 +51,11 @@ QUESTION = np.dtype([("key", "u8"), ("n", "u4")])
 ENCODED = "id bigint, learn boolean, n_tokens bigint, n_known bigint, log_counts double, log_rare double, codes binary"
 
 
-def ending_class(word: str) -> int:
-    """The class of a rare word by its last two letters."""
-    return FREQUENT_CLASSES + crc32(word.rstrip(".,;:!?")[-2:].encode()) % ENDINGS
+def ending_classes(words: pa.Array) -> np.ndarray:
+    """The class of each rare word by its last two letters."""
+    endings = pc.utf8_slice_codeunits(pc.utf8_rtrim(words, characters=".,;:!?"), start=-2).dictionary_encode()
+    classes = [FREQUENT_CLASSES + crc32(ending.encode()) % ENDINGS for ending in endings.dictionary.to_pylist()]
+    return np.array(classes, np.int64)[endings.indices.to_numpy()]
 
 
 @dataclass
@@ -76,7 +79,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
             words = split_words(batch.column(0))
             n = np.bincount(words.code, minlength=len(words.distinct))
             keys = np.append(words.hashes(), END).view(np.int64)
-            endings = [*map(ending_class, words.distinct.to_pylist()), 0]
+            endings = np.append(ending_classes(words.distinct), 0)
             yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(endings, pa.int32()), pa.array(np.append(n, batch.num_rows))], ["key", "ending", "n"])
 
     return docs.where("learn").select("text").mapInArrow(count, "key bigint, ending int, n bigint").groupBy("key").agg(F.max("ending").alias("ending"), F.sum("n").alias("n"))
@@ -115,17 +118,17 @@ def encode(docs: DataFrame, vocab: Vocabulary) -> DataFrame:
         order = np.argsort(keys)
         records = np.zeros(len(keys), QUESTION)
         records["key"], records["n"] = keys, np.append(np.bincount(words.code, weight, len(words.distinct)), learn.sum())
-        return keys[order], records[order], (words, order)
+        return keys[order], records[order], (words, order, keys)
 
     def answer(asked: np.ndarray) -> np.ndarray:
         _, at = np.unique(asked["key"], return_inverse=True)
         return np.bincount(at, asked["n"])[at]
 
     def use(table: pa.Table, state: tuple, found: np.ndarray) -> pa.Table:
-        words, order = state
-        count, keys = np.zeros(len(order)), np.zeros(len(order), np.uint64)
-        count[order], keys = found, np.append(words.hashes(), END)
-        code = np.append([ending_class(word) * WIDTH for word in words.distinct.to_pylist()], 0).astype(np.int64)
+        words, order, keys = state
+        count = np.zeros(len(order))
+        count[order] = found
+        code = np.append(ending_classes(words.distinct) * WIDTH, 0)
         place = np.minimum(np.searchsorted(vocab.keys, keys), len(vocab.keys) - 1)
         frequent = vocab.keys[place] == keys if len(vocab.keys) else np.zeros(len(keys), bool)
         rare = ~frequent & (count > 0)
