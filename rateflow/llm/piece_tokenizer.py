@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import re
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 from itertools import chain
@@ -29,9 +29,9 @@ MODEL_FILE = "piece_bpe_32k.model"
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 #: Characters of the texts whose repeated parts are encoded once.
-RUN_CHARS = 1 << 23
+RUN_CHARS = 1 << 21
 #: Characters of one library call; a call's token objects would be the operator's largest memory.
-CALL_CHARS = 1 << 18
+CALL_CHARS = 1 << 17
 
 
 _MARK_BYTES = np.frombuffer(MARK.encode(), np.uint8)
@@ -184,7 +184,7 @@ def tokenizer_of(model: bytes) -> PieceTokenizer:
     return PieceTokenizer(read_model(model))
 
 
-def _runs(texts: list[str], chars: int) -> Iterator[list[str]]:
+def _runs(texts: Iterable[str], chars: int) -> Iterator[list[str]]:
     """Runs of texts of about ``chars`` characters together; a longer text is a run of its own."""
     run, size = [], 0
     for text in texts:
@@ -207,10 +207,11 @@ def encode_texts(docs: DataFrame, model: bytes, id_column: str = "doc_id", text_
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pa.default_memory_pool().release_unused()  # what earlier tasks of this process left behind
         tokenizer = tokenizer_of(shared.value)
         for batch in batches:
             at = 0
-            for texts in _runs(pc.fill_null(batch.column(1), "").to_pylist(), RUN_CHARS):
+            for texts in _runs((text.as_py() or "" for text in batch.column(1)), RUN_CHARS):
                 ids = tokenizer.encode(texts)
                 restored = pc.equal(tokenizer.decode(ids), pa.array(texts, pa.string()).cast(pa.binary()))
                 columns = [batch.column(0).slice(at, len(texts)), pc.list_value_length(ids).cast(pa.int64()), ids, restored]
