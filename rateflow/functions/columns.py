@@ -26,16 +26,20 @@ def is_graded(rating: str | Column = "rating") -> Column:
     return F.coalesce(_col(rating).isin(list(GRADES)), F.lit(False))
 
 
-def utc_year(ts: str | Column = "ts") -> Column:
-    """Calendar year of epoch seconds, in UTC whatever the session time zone.
+def utc_date(ts: str | Column = "ts") -> Column:
+    """Calendar day of epoch seconds, in UTC whatever the session time zone.
 
     Days since the epoch are taken with floor division and turned into a DATE,
-    which carries no zone, so 946684799 is 1999 and 946684800 is 2000 everywhere.
-    Seconds outside the years 1 to 9999 give NULL.
+    which carries no zone, so 946684799 is 1999-12-31 and 946684800 is 2000-01-01
+    everywhere. Seconds outside the years 1 to 9999 give NULL.
     """
     days = F.floor(_col(ts) / F.lit(86400)).try_cast("int")
-    in_range = F.when(days.between(*DAYS_OF_DATES), days)
-    return F.year(F.date_from_unix_date(in_range)).cast("int")
+    return F.date_from_unix_date(F.when(days.between(*DAYS_OF_DATES), days))
+
+
+def utc_year(ts: str | Column = "ts") -> Column:
+    """Calendar year of epoch seconds in UTC; NULL outside the years 1 to 9999."""
+    return F.year(utc_date(ts)).cast("int")
 
 
 def md5_order_key(salt: str, key: str | Column = "rating_id") -> Column:

@@ -34,7 +34,8 @@ def latest_ratings(loaded: DataFrame, dropped: DataFrame) -> DataFrame:
         return rows.where(is_graded("rating")).select("user_id", "item_id", order.alias("version"))
 
     both = versions(loaded, True, "''", "''", "rating_id").unionByName(versions(dropped, False, "archive", "member", "line_no"))
-    latest = both.groupBy("user_id", "item_id").agg(
+    # Nearly every pair has one row, so merging before the shuffle would only sort all rows once more.
+    latest = both.repartition("user_id", "item_id").groupBy("user_id", "item_id").agg(
         F.max("version").alias("latest"), F.max("version.loaded").alias("was_loaded")
     )
     status = F.when(~F.col("was_loaded"), "new").when(F.col("latest.loaded"), "kept").otherwise("updated")
