@@ -8,7 +8,9 @@ The most frequent words have ids in classes of ``WIDTH``. Every rarer word belon
 of words with the same ending, in which its share follows its count in the training texts. One
 class holds all unknown words as a single event. The counts cover all training texts, and the
 weights are learnt from every word of them: in each round all tasks follow the gradient through
-their own texts, and their weights are averaged on the executors.
+their own texts, and their weights are averaged on the executors, in a tree. The weight tables
+grow with the cube root of the words learnt from: every task holds them, so at 10^13 words they
+must still fit one (see ``weight_rows``).
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -33,7 +36,10 @@ WIDTH = 64
 FREQUENT_CLASSES = 32
 ENDINGS = WIDTH - FREQUENT_CLASSES - 1
 UNKNOWN = WIDTH - 1
-BUCKETS = 1 << 13
+#: Rows of a weight table at least, and rows for each unit of the cube root of the number of words.
+LEAST_ROWS, ROWS_PER_ROOT = 1 << 13, 16
+#: Weight rows in one record on the way to their average, and records that are averaged at a time.
+ROWS_PER_PART, FAN_IN = 512, 64
 HISTORY = 4
 ROUNDS = 4
 BATCH = 8192
@@ -48,6 +54,7 @@ END = np.uint64(xxh3_64_intdigest("\n"))
 ONCE = np.uint16(1 << 15)
 
 QUESTION = np.dtype([("key", "u8"), ("n", "u4")])
+PART = pa.schema([("part", pa.int32()), ("task", pa.int32()), ("words", pa.float64()), ("data", pa.binary())])
 ENCODED = "id bigint, learn boolean, n_tokens bigint, n_known bigint, log_counts double, log_rare double, codes binary"
 
 
@@ -165,10 +172,16 @@ def _histories(codes: list[np.ndarray], first: int = 0, step: int = 1) -> tuple[
     return flat[at].astype(np.int64), np.stack([mix(f) for f in features], 1)
 
 
-def _rows(features: np.ndarray, salt: np.ndarray | int) -> np.ndarray:
-    """The weight rows of features; the first WIDTH rows of a table belong to the first feature, which is always on."""
+def weight_rows(tokens: int) -> int:
+    """Rows of each weight table for so many words to learn from, a power of two."""
+    return max(LEAST_ROWS, 1 << int(ROWS_PER_ROOT * np.cbrt(tokens)).bit_length())
+
+
+def _rows(table: np.ndarray, features: np.ndarray, salt: np.ndarray | int) -> np.ndarray:
+    """The rows of ``table`` for features; its first WIDTH rows belong to the first feature, which is always on."""
+    small = np.min_scalar_type(len(table) - 1).type
     spread = (features ^ np.asarray(salt, np.uint64)[..., None]) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
-    rows = (spread * np.uint64(BUCKETS - WIDTH) >> np.uint64(32)).astype(np.uint16) + np.uint16(WIDTH)
+    rows = (spread * np.uint64(len(table) - WIDTH) >> np.uint64(32)).astype(small) + small(WIDTH)
     rows[:, 0] = salt
     return rows
 
@@ -209,7 +222,7 @@ def first_weights(vocab: Vocabulary, once: float) -> np.ndarray:
 
     ``once`` is the share of words seen once, which is the chance that a new text's word is unknown.
     """
-    weights = np.zeros((2, BUCKETS, WIDTH), np.float32)
+    weights = np.zeros((2, weight_rows(vocab.tokens), WIDTH), np.float32)
     by_class = vocab.frequent_counts.reshape(FREQUENT_CLASSES, WIDTH)
     classes = vocab.class_counts.copy()
     classes[:FREQUENT_CLASSES] = by_class.sum(1)
@@ -240,7 +253,7 @@ def _follow(table: np.ndarray, squares: np.ndarray, rows: np.ndarray, target: np
     for k in range(rows.shape[1]):
         order = np.argsort(rows[:, k], kind="stable")
         row = rows[order, k]
-        start = np.flatnonzero(np.diff(row, prepend=row[0] + np.uint16(1)))
+        start = np.flatnonzero(np.diff(row, prepend=row[0] + row.dtype.type(1)))
         row, step = row[start], _run_sums(slope, order, start)
         squares[row] += np.einsum("ij,ij->i", step, step) / SLOWNESS
         step *= (RATE / np.sqrt(squares[row] + 1))[:, None]
@@ -256,16 +269,32 @@ def _learnt(weights: np.ndarray, turn: int, column: pa.Array, squares: np.ndarra
         for start in range(0, len(codes), BATCH):
             at = order[start : start + BATCH]
             kind, place = np.divmod(codes[at], WIDTH)
-            _follow(weights[0], squares[0], _rows(features[at], np.zeros(len(at), np.int64)), kind)
+            _follow(weights[0], squares[0], _rows(weights[0], features[at], np.zeros(len(at), np.int64)), kind)
             in_class = kind < FREQUENT_CLASSES
             if in_class.any():
-                _follow(weights[1], squares[1], _rows(features[at[in_class]], kind[in_class]), place[in_class])
+                _follow(weights[1], squares[1], _rows(weights[1], features[at[in_class]], kind[in_class]), place[in_class])
+
+
+def _average(table: pa.Table) -> pa.Table:
+    """One record for the weights of several, each counted by the words it was learnt from."""
+    words = table["words"].to_pylist()
+    mean = sum(np.frombuffer(x.as_buffer(), np.float32) * (w / sum(words)) for x, w in zip(table["data"], words)).astype(np.float32)
+    return pa.table({"part": table["part"][:1], "task": table["task"][:1], "words": [sum(words)], "data": pa.array([mean.tobytes()], pa.binary())})
+
+
+def averaged(parts: DataFrame, tasks: int, fan_in: int = FAN_IN) -> DataFrame:
+    """The mean of each part over (part, task, words, data) of ``tasks`` tasks, at most ``fan_in`` records at a time."""
+    while tasks > 1:
+        tasks = -(-tasks // fan_in)
+        parts = parts.withColumn("task", F.col("task") % tasks).groupBy("part", "task").applyInArrow(_average, parts.schema)
+    return parts
 
 
 def train(encoded: DataFrame, weights: np.ndarray) -> np.ndarray:
     """Weights after ROUNDS rounds; only their average over all tasks reaches the driver."""
     context = encoded.sparkSession.sparkContext
-    rows = 512
+    texts = encoded.where("learn").select("codes")
+    tasks = texts.rdd.getNumPartitions()
     for turn in range(ROUNDS):
         shared = context.broadcast(weights)
 
@@ -275,18 +304,11 @@ def train(encoded: DataFrame, weights: np.ndarray) -> np.ndarray:
             for batch in batches:
                 _learnt(own, turn, batch.column(0), squares)
                 words += batch.column(0).nbytes
-            parts = own.reshape(-1, rows, WIDTH)
-            if words:
-                columns = [pa.array(np.arange(len(parts)), pa.int32()), pa.array(np.full(len(parts), float(words))), pa.array([p.tobytes() for p in parts], pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, ["part", "words", "data"])
-
-        def average(table: pa.Table) -> pa.Table:
-            total = sum(np.frombuffer(x, np.float32) * w for x, w in zip(table["data"].to_pylist(), table["words"].to_pylist()))
-            mean = (total / sum(table["words"].to_pylist())).astype(np.float32)
-            return pa.table({"part": table["part"][:1], "data": pa.array([mean.tobytes()], pa.binary())})
-
-        found = encoded.where("learn").select("codes").mapInArrow(learn, "part int, words double, data binary")
-        parts = found.groupBy("part").applyInArrow(average, "part int, data binary").collect()
+            task = TaskContext.get().partitionId()
+            for part, rows in enumerate(own.reshape(-1, ROWS_PER_PART, WIDTH) if words else []):
+                yield pa.RecordBatch.from_pylist([{"part": part, "task": task, "words": float(words), "data": rows.tobytes()}], PART)
+
+        parts = averaged(texts.mapInArrow(learn, "part int, task int, words double, data binary"), tasks).select("part", "data").collect()
         if parts:
             weights = np.concatenate([np.frombuffer(r["data"], np.float32) for r in sorted(parts, key=lambda r: r["part"])]).reshape(weights.shape)
     return weights
@@ -299,10 +321,10 @@ def _text_scores(weights: np.ndarray, texts: list[np.ndarray]) -> np.ndarray:
     for start in range(0, len(codes), BATCH):
         kind, place = np.divmod(codes[start : start + BATCH], WIDTH)
         piece = features[start : start + BATCH]
-        part = _log_chance(weights[0], _rows(piece, np.zeros(len(kind), np.int64)), kind).astype(np.float64)
+        part = _log_chance(weights[0], _rows(weights[0], piece, np.zeros(len(kind), np.int64)), kind).astype(np.float64)
         inner = np.flatnonzero(kind < FREQUENT_CLASSES)
         if len(inner):
-            part[inner] += _log_chance(weights[1], _rows(piece[inner], kind[inner]), place[inner])
+            part[inner] += _log_chance(weights[1], _rows(weights[1], piece[inner], kind[inner]), place[inner])
         score[start : start + BATCH] = part
     cuts = np.cumsum([0, *map(len, texts)])
     return np.add.reduceat(score, cuts[:-1]) / np.log(10)

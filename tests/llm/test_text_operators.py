@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import math
 import re
 from collections import Counter, defaultdict
 
@@ -209,6 +210,37 @@ def test_archives_store_equal_payloads_once(spark, scratch_dir):
     assert got == {(i, "revisit" if i in refers else "response", refers.get(i), len(t), digest(t), True) for i, t in data.items()}
 
 
+def test_word_counts_and_base_scores_match_brute_force(spark):
+    texts = {1: "The cat  sat", 2: "the\tdog sat\n", 3: "A b\u00a0c the", 4: None, 5: "cat unseen THE", 6: ""}
+    rows = spark.createDataFrame([(i, text, i < 5) for i, text in texts.items()], "doc_id bigint, text string, known boolean")
+    split = lambda text: [*WORD.findall(lower(text or "")), "\n"]
+    counts = Counter(word for i, text in texts.items() if i < 5 for word in split(text))
+    n, v = counts.total(), len(counts)
+    for row in language_model.score_texts(rows, "known").collect():
+        words = split(texts[row["doc_id"]])
+        assert (row["n_tokens"], row["n_known"], row["train_tokens"]) == (len(words), sum(w in counts for w in words), n)
+        assert row["base_score"] == pytest.approx(sum(math.log10((counts[w] + 1) / (n + v + 1)) for w in words))
+
+
+def test_weights_are_averaged_in_a_tree(spark):
+    rng = np.random.default_rng(1)
+    made = [(part, task, float(task + 1), rng.normal(size=4).astype(np.float32).tobytes()) for part in range(2) for task in range(11)]
+    found = language_model.averaged(spark.createDataFrame(made, "part int, task int, words double, data binary"), 11, fan_in=3).collect()
+    assert sorted(r["part"] for r in found) == [0, 1]
+    for row in found:
+        parts = [(words, np.frombuffer(data, np.float32)) for part, _, words, data in made if part == row["part"]]
+        want = np.average([data for _, data in parts], axis=0, weights=[words for words, _ in parts])
+        assert np.allclose(np.frombuffer(row["data"], np.float32), want, atol=1e-5)
+
+
+def test_weight_tables_grow_with_the_words(spark, monkeypatch):
+    assert [language_model.weight_rows(10**k) for k in (3, 8, 11, 13)] == [1 << 13, 1 << 13, 1 << 17, 1 << 19]
+    monkeypatch.setattr(language_model, "LEAST_ROWS", 1 << 17)  # more rows than 16 bits can number
+    rows = [(i, "one two three four five six", True) for i in range(40)]
+    scored = language_model.score_texts(spark.createDataFrame(rows, "doc_id bigint, text string, known boolean"), "known").collect()
+    assert len(scored) == 40 and all(r["base_score"] < r["score"] < 0 for r in scored)
+
+
 def test_language_model_beats_word_counts(spark, no_docs):
     # Made-up sentences in which each word decides the next.
     loop = "red blue green black white".split()
