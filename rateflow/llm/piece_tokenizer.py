@@ -20,7 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, models, normalizers
+from tokenizers import AddedToken, Tokenizer, models, normalizers
 
 from rateflow.session import table_path
 
@@ -106,22 +106,30 @@ class PieceTokenizer:
 
     No piece of most models reaches over the place before a run of white-space marks. Texts
     are then cut there, and each distinct part of a call is encoded only once.
+
+    Only normal and user-defined pieces are found in texts: a text that spells out a control,
+    unknown or byte piece, such as ``<s>``, is read as ordinary characters.
     """
 
     def __init__(self, model: PieceModel):
         self.model = model
         ids = {piece: i for i, (piece, _, kind) in enumerate(model.pieces) if kind != CONTROL}
-        unknown = next(i for i, (_, _, kind) in enumerate(model.pieces) if kind == UNKNOWN)
+        self.unknown = unknown = next(i for i, (_, _, kind) in enumerate(model.pieces) if kind == UNKNOWN)
         if model.kind == BPE:
             core = models.BPE(
                 vocab={piece: i for i, (piece, _, _) in enumerate(model.pieces)}, merges=_merges(model, ids),
                 unk_token=model.pieces[unknown][0], fuse_unk=True, byte_fallback=model.byte_fallback, cache_capacity=0,
             )
         elif model.kind == UNIGRAM:
-            core = models.Unigram([(p, s) for p, s, _ in model.pieces], unk_id=unknown, byte_fallback=model.byte_fallback)
+            # White space is marked before encoding, so names with a space match no text.
+            found = [(piece if kind in (NORMAL, USER_DEFINED) else f" {i}", score) for i, (piece, score, kind) in enumerate(model.pieces)]
+            core = models.Unigram(found, unk_id=unknown, byte_fallback=False)
         else:
             raise ValueError(f"model type {model.kind} is neither unigram (1) nor BPE (2)")
         self.library = Tokenizer(core)
+        self.library.add_tokens([AddedToken(piece, normalized=False) for piece, _, kind in model.pieces if kind == USER_DEFINED])
+        #: Ids of the 256 byte pieces, where unknown characters are still to be replaced by them.
+        self.byte_ids = [i for i, (_, _, kind) in enumerate(model.pieces) if kind == BYTE] if model.kind == UNIGRAM and model.byte_fallback else []
         self.charsmap = normalizers.Precompiled(model.charsmap) if model.charsmap else None
         self.whole = any(MARK in piece.lstrip(MARK) for piece, _, kind in model.pieces if kind != CONTROL)
         self.piece_bytes = pa.array([self._bytes(*piece) for piece in model.pieces], pa.binary())
@@ -155,6 +163,12 @@ class PieceTokenizer:
         parts = pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(joined))
         return parts, np.searchsorted(offsets, ends)
 
+    def _with_bytes(self, text: str) -> list[int]:
+        """The ids of a text with unknown characters, each of which gives its UTF-8 bytes."""
+        coded = self.library.encode(text, add_special_tokens=False)
+        spelt = ([self.byte_ids[b] for b in text[slice(*at)].encode()] if i == self.unknown else [i] for i, at in zip(coded.ids, coded.offsets))
+        return list(chain.from_iterable(spelt))
+
     def encode(self, texts: list[str]) -> pa.ListArray:
         """The token ids of each text."""
         parts, cuts = self._parts([self.normal(text).encode() for text in texts])
@@ -162,6 +176,8 @@ class PieceTokenizer:
         ids, sizes = [np.zeros(0, np.int32)], []
         for call in _runs(coded.dictionary.to_pylist(), CALL_CHARS):
             found = [e.ids for e in self.library.encode_batch_fast(call, add_special_tokens=False)]
+            if self.byte_ids:
+                found = [self._with_bytes(text) if self.unknown in own else own for text, own in zip(call, found)]
             ids.append(np.fromiter(chain.from_iterable(found), np.int32))
             sizes += map(len, found)
         known, size = np.concatenate(ids), np.array(sizes, np.int64)

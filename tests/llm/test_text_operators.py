@@ -4,6 +4,7 @@ import base64
 import hashlib
 import math
 import re
+import struct
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -210,6 +211,34 @@ def test_archives_store_equal_payloads_once(spark, scratch_dir):
     assert got == {(i, "revisit" if i in refers else "response", refers.get(i), len(t), digest(t), True) for i, t in data.items()}
 
 
+def made_model(kind: int) -> bytes:
+    """A small model file, written by hand for this test: every byte piece, a few letters and one user-defined tag."""
+
+    def part(number: int, value: int | float | bytes) -> bytes:
+        if isinstance(value, float):
+            return bytes([number << 3 | 5]) + struct.pack("<f", value)
+        size = value if isinstance(value, int) else len(value)
+        key = number << 3 | (0 if isinstance(value, int) else 2)
+        number_bytes = lambda n: bytes([n]) if n < 128 else bytes([n & 127 | 128]) + number_bytes(n >> 7)
+        return number_bytes(key) + number_bytes(size) + (b"" if isinstance(value, int) else value)
+
+    letters = [(c, -5 - i / 10, 1) for i, c in enumerate("▁abcx<>/0149sunkt")]
+    pieces = [("<unk>", 0, 2), ("<s>", 0, 3), ("</s>", 0, 3), *((f"<0x{b:02X}>", 0, 6) for b in range(256)), ("<tag>", 0, 4), *letters, ("ab", -3, 1), ("▁a", -3.5, 1)]
+    body = b"".join(part(1, part(1, piece.encode()) + part(2, float(score)) + part(3, type_)) for piece, score, type_ in pieces)
+    return body + part(2, part(3, kind) + part(35, 1)) + part(3, part(3, 1) + part(4, 0) + part(5, 1))
+
+
+@pytest.mark.parametrize("kind", [piece_tokenizer.UNIGRAM, piece_tokenizer.BPE])
+def test_spelt_out_special_pieces_match_the_original_library(kind):
+    model = made_model(kind)
+    texts = ["<s> ab <unk> <0x41> a<tag>b é<s>", "", "<tag><tag> x", "日本 a</s>", "<ta <tag>ab", " a  b "]
+    original = sentencepiece.SentencePieceProcessor(model_proto=model)
+    tokenizer = piece_tokenizer.PieceTokenizer(piece_tokenizer.read_model(model))
+    ids = tokenizer.encode(texts)
+    assert ids.to_pylist() == original.encode(texts)
+    assert [raw.decode() for raw in tokenizer.decode(ids).to_pylist()] == texts
+
+
 def test_word_counts_and_base_scores_match_brute_force(spark):
     texts = {1: "The cat  sat", 2: "the\tdog sat\n", 3: "A b\u00a0c the", 4: None, 5: "cat unseen THE", 6: ""}
     rows = spark.createDataFrame([(i, text, i < 5) for i, text in texts.items()], "doc_id bigint, text string, known boolean")
