@@ -20,7 +20,7 @@ def test_the_latest_rating_wins_and_a_second_merge_changes_nothing(spark):
     merged = latest_ratings(loaded, dropped)
     rows = {tuple(r) for r in merged.collect()}
     assert rows == {(1, 1, 4.0, 10, "kept"), (1, 2, 1.5, 0, "updated"), (2, 1, 5.0, 50, "kept"), (3, 3, 2.0, 7, "new")}
-    plan = merged._jdf.queryExecution().executedPlan().toString()
+    plan = latest_ratings(loaded, dropped)._jdf.queryExecution().executedPlan().toString()  # not run yet, so shown once
     assert plan.count("Sort [") == 1  # all ratings are sorted once, after their only shuffle
     again = latest_ratings(merged.withColumn("rating_id", F.monotonically_increasing_id()), dropped)
     assert {tuple(r) for r in again.collect()} == {(*r[:4], "kept") for r in rows}
