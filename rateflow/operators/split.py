@@ -13,11 +13,12 @@ send every row of a stratum (a quarter of the table) to one task. Instead:
    small ``(stratum, bucket)`` count table finds, per stratum, the bucket where
    the running count crosses the quota;
 3. only the rows of the (at most one per stratum) boundary bucket are ranked,
-   to find the last held-out (hash, id) key of each stratum;
-4. labelling is then a per-row comparison with those few keys: earlier buckets
-   are held out, later ones are not, the boundary bucket up to its key.
+   to find the last held-out hash of each stratum;
+4. labelling is then one comparison per row, of its hash with the last one of its
+   stratum. Equal hashes belong to equal ids, so no id is needed to tell them apart.
 
-The bucket count grows with the data so a boundary bucket stays small.
+The bucket count grows with the data so a boundary bucket stays small. Each pass names a
+row's hash once: Spark repeats an expression wherever a filter or projection names it.
 """
 
 from __future__ import annotations
@@ -72,8 +73,8 @@ def stratified_holdout(
     """Adds ``stratum`` (int, 1 = lowest) and ``holdout`` (boolean) to every row of ``df``.
 
     The returned plan is a pure per-row projection of ``df``: the small
-    aggregates above fix, per stratum, a boundary bucket and the last held-out
-    (hash, id) key inside it, so labelling needs no shuffle, window or union.
+    aggregates above fix the last held-out hash of each stratum, so labelling
+    needs no shuffle, window or union.
     """
     frac = as_fraction(p)
     cuts, n_rows = quantile_cuts(df, value_col)
@@ -84,39 +85,35 @@ def stratified_holdout(
         .withColumn("_bucket", F.conv(F.substring("_h", 1, digits), 16, 10).cast("long"))
     )
     boundaries = boundary_buckets(base, frac)
-    last_keys = boundary_last_keys(base, boundaries, id_col)
-    holdout = F.lit(False)
-    for s, (b, _) in boundaries.items():
-        h_last, id_last = last_keys[s]
-        inside = (F.col("_h") < F.lit(h_last)) | ((F.col("_h") == F.lit(h_last)) & (F.col(id_col) <= F.lit(id_last)))
-        holdout = holdout | (
-            (F.col("stratum") == s) & ((F.col("_bucket") < b) | ((F.col("_bucket") == b) & inside))
-        )
+    last_hashes = boundary_last_hashes(base, boundaries, id_col)
+    holdout = F.col("_h") <= _by_stratum(last_hashes, "")
     return base.withColumn("holdout", holdout).drop("_h", "_bucket")
 
 
-def boundary_last_keys(base: DataFrame, boundaries: dict[int, tuple[int, int]], id_col: str) -> dict[int, tuple[str, int]]:
-    """Per stratum, the (hash, id) of the last row held out from its boundary bucket.
+def _by_stratum(values: dict[int, int | str], other: int | str) -> Column:
+    """The value of a row's stratum, or ``other`` for a stratum without one."""
+    listed = F.array(*[F.lit(values.get(s, other)) for s in range(1, len(QUANTILE_PROBS))])
+    return F.element_at(listed, F.col("stratum"))
+
+
+def boundary_last_hashes(base: DataFrame, boundaries: dict[int, tuple[int, int]], id_col: str) -> dict[int, str]:
+    """Per stratum, the hash of the last row held out from its boundary bucket.
 
     Only the boundary buckets' rows are ranked; one row per stratum comes back.
     """
     if not boundaries:
         return {}
-    in_boundary = F.lit(False)
-    need = None
-    for s, (b, k) in boundaries.items():
-        in_s = F.col("stratum") == s
-        in_boundary = in_boundary | (in_s & (F.col("_bucket") == b))
-        need = F.when(in_s, F.lit(k)) if need is None else need.when(in_s, F.lit(k))
+    bucket = _by_stratum({s: b for s, (b, _) in boundaries.items()}, -1)
+    need = _by_stratum({s: k for s, (_, k) in boundaries.items()}, 0)
     w = Window.partitionBy("stratum").orderBy("_h", id_col)
     rows = (
-        base.where(in_boundary)
+        base.where(F.col("_bucket") == bucket)
         .select("stratum", "_h", id_col)
         .withColumn("_rn", F.row_number().over(w))
         .where(F.col("_rn") == need)
         .collect()
     )
-    return {int(r["stratum"]): (r["_h"], int(r[id_col])) for r in rows}
+    return {int(r["stratum"]): r["_h"] for r in rows}
 
 
 def bucket_digits(n_rows: int) -> int:

@@ -55,8 +55,9 @@ def label_parts(df: DataFrame, salt: str, p: str, kept: str, held: str, cold: st
     """Labelled rows of ``df`` with ``part``: ``kept``, or of the holdout ``held``, or ``cold`` when
     the user or item occurs in no kept row."""
     labeled = label_holdout(df, salt, p)
-    stay = labeled.where(~F.col("holdout"))
-    out = flag_unseen(labeled.where(F.col("holdout")), stay)
+    # What a filter has settled is a constant after it, so that no row is hashed again to be written.
+    stay = labeled.where(~F.col("holdout")).withColumn("holdout", F.lit(False))
+    out = flag_unseen(labeled.where(F.col("holdout")).withColumn("holdout", F.lit(True)), stay)
     part = F.when(F.col("cold_user") | F.col("cold_item"), cold).otherwise(held)
     return stay.withColumn("part", F.lit(kept)).unionByName(out.withColumn("part", part).drop("cold_user", "cold_item"))
 

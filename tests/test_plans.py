@@ -82,3 +82,11 @@ def test_scoring_rows_are_not_shuffled_for_few_keys(spark):
 def test_holdout_reports_read_ratings_alone(spark, report):
     plan = plan_of(report(spark, folder("sf0.001")))
     assert "ratings.parquet" in plan and "movies.parquet" not in plan
+
+
+def test_each_pass_of_the_split_hashes_a_row_once(spark):
+    rows = spark.range(1000).selectExpr("id AS rating_id", "CAST(1 + id % 5 AS DOUBLE) AS rating")
+    labeled = stratified_holdout(rows)
+    for some in (labeled, labeled.where("holdout"), labeled.where("NOT holdout")):
+        steps = some._jdf.queryExecution().optimizedPlan().toString().splitlines()
+        assert max(step.count("md5(") for step in steps) == 1
