@@ -1,8 +1,8 @@
 """What was known of a key just before each row: counts and means over strictly earlier rows.
 
-A plain window over a key would put all rows of a very popular item in one task. Here rows are
-first added up for each key and second, and running totals are taken in two steps: over the days
-of a key, and within each day. So no task holds more than a key's days or the seconds of one day.
+A plain window over a key would put all rows of a very popular item in one task. Here running
+totals are taken in two steps: over the months of a key, and within each month. So no task holds
+more than a key's months or the rows of one month, and each row is sent once for each key.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DAY = 86_400
+MONTH = 30 * 86_400
 
 
 def add_history(rows: DataFrame, key: str, name: str, value: str = "rating", at: str = "ts") -> DataFrame:
@@ -19,18 +19,15 @@ def add_history(rows: DataFrame, key: str, name: str, value: str = "rating", at:
     Rows with an equal ``at`` never count. Without earlier rows the number is 0 and the mean NULL.
     ``key`` and ``at`` (seconds) must not be NULL. NULL values count as rows of value 0.
     """
-    total = F.coalesce(F.sum(value), F.lit(0.0))
-    seconds = rows.groupBy(F.col(key).alias("k"), F.col(at).alias("t")).agg(F.count(F.lit(1)).alias("n"), total.alias("s"))
-    seconds = seconds.withColumn("day", F.floor(F.col("t") / DAY))
-
-    def earlier(within: list[str], order: str) -> dict:
-        window = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        return {f"{c}_before": F.coalesce(F.sum(c).over(window), F.lit(0)) for c in ("n", "s")}
-
-    days = seconds.groupBy("k", "day").agg(F.sum("n").alias("n"), F.sum("s").alias("s")).withColumns(earlier(["k"], "day"))
-    days = days.select("k", "day", F.col("n_before").alias("n_days"), F.col("s_before").alias("s_days"))
-    n, s = F.col("n_before") + F.col("n_days"), F.col("s_before") + F.col("s_days")
-    known = seconds.withColumns(earlier(["k", "day"], "t")).join(days, ["k", "day"]).select(
-        F.col("k").alias(key), F.col("t").alias(at), n.alias(f"{name}_n"), F.when(n > 0, s / n).alias(f"{name}_mean")
-    )
-    return rows.join(known, [key, at]).select(*rows.columns, f"{name}_n", f"{name}_mean")
+    month = F.floor(F.col(at) / MONTH)
+    amount = F.coalesce(value, F.lit(0.0))
+
+    months = rows.groupBy(F.col(key), month.alias("_month")).agg(F.count(F.lit(1)).alias("n"), F.sum(amount).alias("s"))
+    before = Window.partitionBy(key).orderBy("_month").rowsBetween(Window.unboundedPreceding, -1)
+    months = months.select(key, "_month", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"_{c}_months") for c in ("n", "s")])
+    within = Window.partitionBy(key, "_month").orderBy(at).rangeBetween(Window.unboundedPreceding, -1)
+    known = rows.withColumn("_month", month).withColumns(
+        {"_n": F.count(F.lit(1)).over(within), "_s": F.coalesce(F.sum(amount).over(within), F.lit(0.0))}
+    ).join(months, [key, "_month"])
+    n, s = F.col("_n") + F.col("_n_months"), F.col("_s") + F.col("_s_months")
+    return known.select(*rows.columns, n.alias(f"{name}_n"), F.when(n > 0, s / n).alias(f"{name}_mean"))

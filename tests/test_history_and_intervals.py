@@ -21,6 +21,16 @@ def test_history_counts_strictly_earlier_rows(spark):
         assert got[k] == (len(before), pytest.approx(np.mean(before)) if before else None)
 
 
+def test_history_sends_each_row_once(spark):
+    """Of all shuffles, only one carries rating_id: that of the rows themselves."""
+    df = spark.range(1000).selectExpr("id AS rating_id", "id % 7 AS item_id", "id * 90000 AS ts", "1.5D AS rating")
+    plan = add_history(df.hint("merge"), "item_id", "item")._jdf.queryExecution().executedPlan()
+    text = plan.toString().splitlines()
+    exchanges = [n for n, line in enumerate(text) if "Exchange hashpartitioning" in line]
+    assert sum("rating_id" in text[n + 1] for n in exchanges) == 1
+    assert len(exchanges) <= 4
+
+
 def test_intervals_match_drawn_rows(spark):
     draw = np.random.default_rng(13)
     a = draw.normal(size=3000)
