@@ -65,12 +65,8 @@ def _record(uri: Column, record_id: Column, refers_to: Column, digest: Column, s
     )
 
 
-def write_archives(pages: DataFrame, path: str, id_column: str = "page_id", uri_column: str = "url", payload_column: str = "html") -> None:
-    """Writes one record per row as gzipped archives under ``path``, equal payloads only once.
-
-    NULL payloads count as empty, and empty ones are equal too. White space in an address is
-    escaped. Other columns are not read.
-    """
+def archive_records(pages: DataFrame, id_column: str = "page_id", uri_column: str = "url", payload_column: str = "html") -> DataFrame:
+    """(record): the text of one record per row, dealt to as many partitions as there are to be archives."""
     columns = pages.select(F.col(id_column).alias("id"), F.col(uri_column).alias("uri"), F.coalesce(payload_column, F.lit("")).alias("payload"))
     digests = columns.withColumns({"digest": payload_digest(F.col("payload")), "payload_bytes": F.octet_length("payload")})
     resolved = resolve_revisits(digests.select("id", "digest", "payload_bytes"), "id")
@@ -78,9 +74,21 @@ def write_archives(pages: DataFrame, path: str, id_column: str = "page_id", uri_
     size = digests.agg(F.coalesce(F.sum(F.col("payload_bytes") + 500), F.lit(0))).first()[0]
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     record = _record(F.col("uri"), F.col("id"), F.col("refers_to"), F.col("digest"), F.col("payload_bytes").cast("string"), F.col("payload"), date)
-    rows = digests.join(links, ["id", "digest"], "left").select(record.alias("record"))
-    rows = rows.repartition(size // ARCHIVE_BYTES + 1)
-    rows.write.option("lineSep", LINE * 2).option("compression", "gzip").text(path)
+    # Payloads are sent once: the partitions in which they meet their links are the archives. With
+    # fewer of them than spark.sql.shuffle.partitions, Spark would deal both sides anew for the join.
+    archives = max(size // ARCHIVE_BYTES + 1, int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    dealt, links = (side.repartition(archives, "id", "digest") for side in (digests, links))
+    return dealt.join(links, ["id", "digest"], "left").select(record.alias("record"))
+
+
+def write_archives(pages: DataFrame, path: str, id_column: str = "page_id", uri_column: str = "url", payload_column: str = "html") -> None:
+    """Writes one record per row as gzipped archives under ``path``, equal payloads only once.
+
+    NULL payloads count as empty, and empty ones are equal too. White space in an address is
+    escaped. Other columns are not read.
+    """
+    records = archive_records(pages, id_column, uri_column, payload_column)
+    records.write.option("lineSep", LINE * 2).option("compression", "gzip").text(path)
 
 
 def _inflated(data: bytes, step: int = 1 << 20) -> Iterator[bytes]:

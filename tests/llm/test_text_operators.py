@@ -200,6 +200,12 @@ def test_mix_comes_near_its_targets(spark, docs, no_docs):
     assert mixing.mix_sources(no_docs.withColumn("size", F.lit(0).cast("bigint"))).count() == 0
 
 
+def test_archives_send_payloads_once(spark):
+    pages = spark.range(100).selectExpr("id AS page_id", "'a' AS url", "repeat('b', CAST(id % 9 AS INT)) AS html")
+    plan = warc.archive_records(pages)._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Join") < plan.index("Exchange")  # nothing is sent after payloads have met their links
+
+
 def test_archives_store_equal_payloads_once(spark, scratch_dir):
     break_in = "WARC/1.1\r\n\r\nnot a header\r\n\r\n"
     pages = [(1, "http://a", "x"), (2, None, "x"), (3, "a b\r\nc", break_in), (4, "u", None), (5, "u", ""), (6, "u", "é" * 5000), (6, "u", "é" * 5000)]
