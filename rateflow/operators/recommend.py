@@ -45,6 +45,18 @@ def _free_ranks(users: DataFrame, want: int, n_items: int) -> DataFrame:
     return out.withColumn("rank", nth_free(F.col("ranks"), F.col("j"))).drop("ranks")
 
 
+def rated_ranks(rated: DataFrame, ranked: DataFrame, n_items: int, depth: int | None = None, subset: DataFrame | None = None) -> DataFrame:
+    """(user_id, ranks): the sorted distinct ranks of the items that each user rated, up to ``depth``.
+
+    Repeated pairs fall together in a user's set, so only ranks within the depth are shuffled.
+    """
+    best = ranked if depth is None else ranked.where(F.col("rank") <= depth)
+    rows = lookup_join(rated.select("user_id", "item_id"), best.select("item_id", "rank"), "item_id", "inner", dim_rows=n_items)
+    if subset is not None:
+        rows = rows.join(subset, "user_id", "left_semi")
+    return rows.groupBy("user_id").agg(F.sort_array(F.collect_set("rank")).alias("ranks"))
+
+
 def recommend_top_items(
     model: EffectsModel,
     rated: DataFrame,
@@ -71,16 +83,11 @@ def recommend_top_items(
     after = ranked.groupBy("b_i").agg((F.max("rank") + 1).alias("rank"))
     after = after.join(ranked.select("rank", F.col("b_i").alias("next_b")), "rank", "left").select("b_i", "next_b")
     by_rank = write_table(ranked.join(after, "b_i").select("rank", "item_id", "b_i", "next_b"), f"{folder}/next_effects")
-    pairs = rated.select("user_id", "item_id").distinct()
-    rated_ranks = lookup_join(pairs, ranked.select("item_id", "rank"), "item_id", "inner", dim_rows=n_items)
     users = model.users.select("user_id", "b_u")
 
     def gathered(depth_limit: int | None, subset: DataFrame | None) -> DataFrame:
-        rr = rated_ranks if depth_limit is None else rated_ranks.where(F.col("rank") <= depth_limit)
         base = users if subset is None else users.join(subset, "user_id", "left_semi")
-        if subset is not None:
-            rr = rr.join(subset, "user_id", "left_semi")
-        arrays = rr.groupBy("user_id").agg(F.sort_array(F.collect_list("rank")).alias("ranks"))
+        arrays = rated_ranks(rated, ranked, n_items, depth_limit, subset)
         return base.join(arrays, "user_id", "left").withColumn(
             "ranks", F.coalesce(F.col("ranks"), F.array().cast("array<bigint>"))
         )

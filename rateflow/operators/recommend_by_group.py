@@ -61,9 +61,9 @@ def recommend_by_group(
     heads = write_table(heads.select("grp", "item_id", "b_i", "place"), f"{folder}/heads")
     n_heads = heads.count()
 
-    pairs = rated.select("user_id", "item_id").distinct()
-    ranks = lookup_join(pairs, items.select("item_id", "grp", "rank", "size"), "item_id", "inner", dim_rows=n_items)
-    lists = ranks.groupBy("user_id", "grp").agg(F.sort_array(F.collect_list("rank")).alias("ranks"), F.first("size").alias("size"))
+    # Repeated pairs fall together in a list's set of ranks.
+    ranks = lookup_join(rated.select("user_id", "item_id"), items.select("item_id", "grp", "rank", "size"), "item_id", "inner", dim_rows=n_items)
+    lists = ranks.groupBy("user_id", "grp").agg(F.sort_array(F.collect_set("rank")).alias("ranks"), F.first("size").alias("size"))
     lists = write_table(lists.join(group_effects.select("user_id", "grp", "b_g"), ["user_id", "grp"]), f"{folder}/user_lists")
 
     by_rank = items.select("grp", "rank", "item_id", "b_i")

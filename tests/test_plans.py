@@ -90,3 +90,13 @@ def test_each_pass_of_the_split_hashes_a_row_once(spark):
     for some in (labeled, labeled.where("holdout"), labeled.where("NOT holdout")):
         steps = some._jdf.queryExecution().optimizedPlan().toString().splitlines()
         assert max(step.count("md5(") for step in steps) == 1
+
+
+def test_only_the_best_items_of_rated_ones_are_shuffled(spark):
+    from rateflow.operators.recommend import rated_ranks
+
+    rated = spark.createDataFrame([(1, 7), (1, 7), (1, 8), (2, 8), (2, 9)], "user_id BIGINT, item_id BIGINT")
+    ranked = spark.createDataFrame([(7, 1), (8, 2), (9, 3)], "item_id BIGINT, rank BIGINT")
+    found = rated_ranks(rated, ranked, 3, depth=2)
+    assert {r["user_id"]: r["ranks"] for r in found.collect()} == {1: [1, 2], 2: [2]}
+    assert plan_of(found).split("Initial Plan")[-1].count("Exchange hashpartitioning") == 1
