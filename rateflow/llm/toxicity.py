@@ -33,6 +33,8 @@ PRIOR = 5.0
 #: Steps along the gradient, each with so many texts, whatever the number of texts.
 STEPS, STEP_TEXTS = 750, 64
 WINDOWS_AT_ONCE = 2048
+#: Texts scored at once, which bounds a task's memory however many rows arrive together.
+TEXTS_AT_ONCE = 1000
 
 
 def _grams(word: str) -> list[str]:
@@ -40,6 +42,20 @@ def _grams(word: str) -> list[str]:
     return [word[i : i + GRAM] for i in range(max(1, len(word) - GRAM + 1))]
 
 
+@dataclass
+class Weights:
+    """The log-odds of words and of runs of characters."""
+
+    words: dict[str, float]
+    grams: dict[str, float]
+
+    def inputs(self, words: list[str]) -> np.ndarray:
+        """The inputs of each word."""
+        whole = [self.words.get(word, 0.0) for word in words]
+        runs = [max([self.grams.get(gram, 0.0) for gram in _grams(word)]) for word in words]
+        return np.stack([np.array(whole, np.float32), np.array(runs, np.float32)], 1)
+
+
 @dataclass
 class Evidence:
     """Texts of each kind that hold a word or a run of characters, as (toxic, clean)."""
@@ -58,19 +74,20 @@ class Evidence:
             counts.append({k: (toxic[k], clean[k]) for k in toxic.keys() | clean.keys() if toxic[k] + clean[k] > 1})
         return cls(*counts, float(labels.mean()))
 
-    def inputs(self, words: list[str], own: tuple[int, int] = (0, 0)) -> np.ndarray:
-        """The inputs of each word; ``own`` is taken off all counts, for words of a text that was counted."""
+    def weights(self, own: tuple[int, int] = (0, 0)) -> Weights:
+        """What the counts say; ``own`` is taken off all of them, for words of a text that was counted."""
+        usual = np.log(self.share / (1 - self.share))
 
-        def weights(counts: dict[str, tuple[int, int]]) -> dict[str, float]:
+        def log_odds(counts: dict[str, tuple[int, int]]) -> dict[str, float]:
             texts = np.maximum(np.array(list(counts.values()) or [(0, 0)], float) - own, 0)
             chance = (texts[:, 0] + PRIOR * self.share) / (texts.sum(1) + PRIOR)
             return dict(zip(counts, (np.log(chance / (1 - chance)) - usual).tolist()))
 
-        usual = np.log(self.share / (1 - self.share))
-        word_weight, gram_weight = weights(self.words).get, weights(self.grams).get
-        whole = [word_weight(word, 0.0) for word in words]
-        runs = [max([gram_weight(gram, 0.0) for gram in _grams(word)]) for word in words]
-        return np.stack([np.array(whole, np.float32), np.array(runs, np.float32)], 1)
+        return Weights(log_odds(self.words), log_odds(self.grams))
+
+    def inputs(self, words: list[str], own: tuple[int, int] = (0, 0)) -> np.ndarray:
+        """The inputs of each word; see ``weights`` for ``own``."""
+        return self.weights(own).inputs(words)
 
 
 def windows(words: int) -> np.ndarray:
@@ -206,6 +223,13 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, learn: str) -> tuple[Evide
     return fit([text for _, text, _ in chosen], np.array([label for *_, label in chosen]))
 
 
+def cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most TEXTS_AT_ONCE, none of them empty."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            yield batch.slice(start, TEXTS_AT_ONCE)
+
+
 def score_texts(docs: DataFrame, model: tuple[Evidence, Network] | None) -> DataFrame:
     """Adds ``toxic_score``, from 0 to 1, which follows from ``text`` alone; it is 0 without a model.
 
@@ -213,15 +237,17 @@ def score_texts(docs: DataFrame, model: tuple[Evidence, Network] | None) -> Data
     """
     if model is None:
         return docs.withColumn("toxic_score", F.lit(0.0))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    evidence, network = model
+    # Tasks need the finished weights only, not the counts behind them.
+    shared = docs.sparkSession.sparkContext.broadcast((evidence.weights(), network))
     kept = docs.drop("toxic_score")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        evidence, network = shared.value
-        for batch in batches:
+        weights, network = shared.value
+        for batch in cut_batches(batches):
             words: Words = split_words(batch.column("text"))
-            inputs = evidence.inputs(words.distinct.to_pylist())[words.code]
-            scores = _sigmoid(network.text_logits(inputs, words.cuts)[0].astype(np.float64)) if batch.num_rows else []
+            inputs = weights.inputs(words.distinct.to_pylist())[words.code]
+            scores = _sigmoid(network.text_logits(inputs, words.cuts)[0].astype(np.float64))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], [*batch.schema.names, "toxic_score"])
 
     return kept.mapInArrow(score, kept.withColumn("toxic_score", F.lit(None).cast("double")).schema)

@@ -314,3 +314,11 @@ def test_stages_keep_the_columns_of_documents(spark, docs):
         assert rows.columns == docs.columns, name
     kept = {r["doc_id"] for r in rows.collect()}
     assert kept and not {300, 301, 302} & kept and len(set(range(100, 106)) & kept) <= 1
+
+
+def test_toxicity_scores_few_texts_at_once():
+    sizes = [0, 1, 2 * toxicity.TEXTS_AT_ONCE + 5]
+    batches = [pa.RecordBatch.from_pydict({"text": pa.array([f"{n} {i}" for i in range(n)], pa.string())}) for n in sizes]
+    cut = list(toxicity.cut_batches(iter(batches)))
+    assert all(0 < batch.num_rows <= toxicity.TEXTS_AT_ONCE for batch in cut)
+    assert [x for batch in cut for x in batch["text"].to_pylist()] == [x for batch in batches for x in batch["text"].to_pylist()]
