@@ -23,7 +23,8 @@ def _col(c: str | Column) -> Column:
 
 def is_graded(rating: str | Column = "rating") -> Column:
     """True when the rating is one of the ten half-star grades (NULL-safe: NULL is false)."""
-    return F.coalesce(_col(rating).isin(list(GRADES)), F.lit(False))
+    halves = _col(rating) * 2
+    return F.coalesce(_col(rating).between(GRADES[0], GRADES[-1]) & (halves == F.rint(halves)), F.lit(False))
 
 
 def utc_date(ts: str | Column = "ts") -> Column:

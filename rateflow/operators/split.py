@@ -8,12 +8,14 @@ ceil(n * p) rows: its first rows in the order of ``md5(salt || id)``, then id.
 The naive form - ``row_number`` over a window partitioned by stratum - would
 send every row of a stratum (a quarter of the table) to one task. Instead:
 
-1. one aggregate gives the cut points and the row count;
-2. each row gets a hash bucket from the leading hex digits of its md5, and a
-   small ``(stratum, bucket)`` count table finds, per stratum, the bucket where
-   the running count crosses the quota;
-3. only the rows of the (at most one per stratum) boundary bucket are ranked,
-   to find the last held-out hash of each stratum;
+1. a count of the rows of each value gives the cut points, the strata's sizes and so how
+   many rows each holds out;
+2. hashes spread evenly, so those rows are among the first ``quota + slack`` that the hash
+   alone tells apart: one pass stores them (about a tenth of the table at p = 0.1);
+3. in this small table a ``(stratum, bucket)`` count finds the bucket where the running count
+   crosses the quota, and only the rows of that bucket are ranked, to find the last held-out
+   hash of each stratum. Should a stratum have too few rows there, as with many repeated ids,
+   all rows are taken instead;
 4. labelling is then one comparison per row, of its hash with the last one of its
    stratum. Equal hashes belong to equal ids, so no id is needed to tell them apart.
 
@@ -25,17 +27,24 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rateflow.functions.columns import md5_order_key
+from rateflow.session import new_work_dir
+from rateflow.sources.sinks import write_table
 
 QUANTILE_PROBS: tuple[float, ...] = (0.0, 0.25, 0.5, 0.75, 1.0)
 # Average rows per (stratum, bucket) the bucket count aims for.
 ROWS_PER_BUCKET = 200_000
 MAX_BUCKET_HEX_DIGITS = 5
+# Rows stored beyond the quota, in standard deviations of how many hashes fall below a bound.
+SLACK = 8
+# Sorts behind every hash.
+ABOVE_ALL = "g"
 
 
 def as_fraction(p: float | str | Fraction) -> Fraction:
@@ -53,14 +62,50 @@ def stratum_of(value: Column, cuts: Sequence[float]) -> Column:
     return expr.otherwise(F.lit(len(cuts) - 1)).cast("int")
 
 
-def quantile_cuts(df: DataFrame, value_col: str, probs: Sequence[float] = QUANTILE_PROBS) -> tuple[tuple[float, ...], int]:
-    """Distinct interpolated quantiles of ``value_col`` and the row count, in one pass."""
-    row = df.agg(
-        F.percentile(F.col(value_col).cast("double"), list(probs)).alias("q"),
-        F.count(F.lit(1)).alias("n"),
-    ).first()
-    qs = row["q"] or []
-    return tuple(sorted(set(float(q) for q in qs))), int(row["n"])
+def quantile_cuts(counts: DataFrame, probs: Sequence[float] = QUANTILE_PROBS) -> tuple[tuple[float, ...], int]:
+    """Distinct interpolated quantiles and the row count, from the number ``n`` of rows of each ``value``."""
+    row = counts.agg(F.percentile("value", list(probs), F.col("n")).alias("q"), F.sum("n").alias("n")).first()
+    return tuple(sorted(set(float(q) for q in row["q"] or []))), int(row["n"] or 0)
+
+
+@dataclass
+class Holdout:
+    """Rows with ``stratum`` and hash ``_h``, the stored ``first`` ones, and each stratum's last held-out hash."""
+
+    rows: DataFrame
+    first: DataFrame
+    last: dict[int, str]
+
+    def label(self) -> Column:
+        """Whether a row is held out."""
+        return F.col("_h") <= _by_stratum(self.last, "")
+
+
+def find_holdout(df: DataFrame, p: float | str | Fraction, salt: str, value_col: str, id_col: str, columns: Sequence[str]) -> Holdout:
+    """The holdout of ``df``; ``columns`` are stored of the rows that may belong to it."""
+    frac = as_fraction(p)
+    folder = new_work_dir(df.sparkSession, "holdout")
+    counts = df.groupBy(F.col(value_col).cast("double").alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    counts = write_table(counts, f"{folder}/values")
+    cuts, n_rows = quantile_cuts(counts)
+    sizes = counts.groupBy(stratum_of(F.col("value"), cuts).alias("stratum")).agg(F.sum("n").alias("n")).collect()
+    sizes = {int(r["stratum"]): int(r["n"]) for r in sizes}
+    quotas = {s: math.ceil(n * frac) for s, n in sizes.items()}
+    rows = df.withColumn("stratum", stratum_of(F.col(value_col), cuts)).withColumn("_h", md5_order_key(salt, F.col(id_col)))
+    bounds = {s: hash_bound(quota, sizes[s]) for s, quota in quotas.items()}
+    for name, bound in (("first", _by_stratum(bounds, "")), ("all", F.lit(ABOVE_ALL))):
+        first = write_table(rows.where(F.col("_h") < bound).select(*columns, "stratum", "_h"), f"{folder}/{name}")
+        base = first.withColumn("_bucket", F.conv(F.substring("_h", 1, bucket_digits(n_rows)), 16, 10).cast("long"))
+        boundaries = boundary_buckets(base, quotas)
+        if boundaries.keys() == quotas.keys():
+            break
+    return Holdout(rows, first, boundary_last_hashes(base, boundaries, id_col))
+
+
+def hash_bound(quota: int, size: int) -> str:
+    """A hash below which at least ``quota`` of ``size`` different ids lie, but for the rarest chance."""
+    share = (quota + SLACK * (math.sqrt(quota) + SLACK)) / size
+    return ABOVE_ALL if share >= 1 else f"{int(share * 16**8):08x}"
 
 
 def stratified_holdout(
@@ -76,18 +121,25 @@ def stratified_holdout(
     aggregates above fix the last held-out hash of each stratum, so labelling
     needs no shuffle, window or union.
     """
-    frac = as_fraction(p)
-    cuts, n_rows = quantile_cuts(df, value_col)
-    digits = bucket_digits(n_rows)
-    base = (
-        df.withColumn("stratum", stratum_of(F.col(value_col), cuts))
-        .withColumn("_h", md5_order_key(salt, F.col(id_col)))
-        .withColumn("_bucket", F.conv(F.substring("_h", 1, digits), 16, 10).cast("long"))
+    found = find_holdout(df, p, salt, value_col, id_col, [id_col])
+    return found.rows.withColumn("holdout", found.label()).drop("_h")
+
+
+def separate_holdout(
+    df: DataFrame,
+    p: float | str | Fraction = "0.1",
+    salt: str = "outer:1:",
+    value_col: str = "rating",
+    id_col: str = "rating_id",
+) -> tuple[DataFrame, DataFrame]:
+    """The kept and the held-out rows of ``stratified_holdout``; the latter are read from a stored table."""
+    found = find_holdout(df, p, salt, value_col, id_col, df.columns)
+    # What a filter has settled is a constant after it, so that no row is hashed again to be written.
+    kept, held = (
+        rows.where(label).withColumn("holdout", F.lit(out)).drop("_h")
+        for rows, label, out in ((found.rows, ~found.label(), False), (found.first, found.label(), True))
     )
-    boundaries = boundary_buckets(base, frac)
-    last_hashes = boundary_last_hashes(base, boundaries, id_col)
-    holdout = F.col("_h") <= _by_stratum(last_hashes, "")
-    return base.withColumn("holdout", holdout).drop("_h", "_bucket")
+    return kept, held
 
 
 def _by_stratum(values: dict[int, int | str], other: int | str) -> Column:
@@ -123,18 +175,14 @@ def bucket_digits(n_rows: int) -> int:
     return max(1, min(MAX_BUCKET_HEX_DIGITS, math.ceil(math.log(n_rows / ROWS_PER_BUCKET, 16))))
 
 
-def boundary_buckets(base: DataFrame, frac: Fraction) -> dict[int, tuple[int, int]]:
-    """Per stratum, the bucket where the running count reaches ceil(n * p), and how many
+def boundary_buckets(base: DataFrame, quotas: dict[int, int]) -> dict[int, tuple[int, int]]:
+    """Per stratum, the bucket where the running count reaches its quota, and how many
     of its rows are still needed. Works on the (stratum, bucket) count table only."""
     counts = base.groupBy("stratum", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     running = Window.partitionBy("stratum").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy("stratum")
-    num, den = frac.numerator, frac.denominator
-    quota = F.expr(f"(_total * {num} + {den - 1}) div {den}")
     rows = (
         counts.withColumn("_upto", F.sum("_n").over(running))
-        .withColumn("_total", F.sum("_n").over(whole))
-        .withColumn("_quota", quota)
+        .withColumn("_quota", _by_stratum(quotas, 0).cast("long"))
         .where((F.col("_upto") - F.col("_n") < F.col("_quota")) & (F.col("_quota") <= F.col("_upto")))
         .select("stratum", "_bucket", (F.col("_quota") - (F.col("_upto") - F.col("_n"))).alias("_need"))
         .collect()

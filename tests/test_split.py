@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 import rateflow.operators.split as split
 from rateflow.functions.columns import is_graded
-from rateflow.operators.split import as_fraction, stratified_holdout
+from rateflow.operators.split import as_fraction, separate_holdout, stratified_holdout
 from rateflow.plans.model_reports import STRATIFIED_SPLIT_SQL
 from rateflow.sources.tables import read_ratings
 
@@ -93,3 +93,15 @@ def test_random_tables_match_the_window_form(spark, seed):
 
     want = {r[0]: (r[2], r[3]) for r in con.execute(_labeled_sql("t", "inner:1:")).fetchall()}
     assert got == want
+
+
+def test_held_out_rows_come_from_a_stored_table(graded):
+    kept, held = separate_holdout(graded)
+    assert "md5(" not in held._jdf.queryExecution().optimizedPlan().toString()
+    assert labels(kept.unionByName(held)) == labels(stratified_holdout(graded))
+
+
+def test_rows_of_one_repeated_id_are_held_out_together(spark):
+    # The hash of 5 lies far behind the first quarter, where a tenth of as many different ids would be found.
+    df = spark.createDataFrame([(5, 3.0)] * 1000, "rating_id BIGINT, rating DOUBLE")
+    assert stratified_holdout(df).where("holdout").count() == 1000
