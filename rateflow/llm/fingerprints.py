@@ -20,6 +20,9 @@ GRAM = 16
 WINDOW = 16
 #: Hashes looked at together; longer texts are read in overlapping pieces of so many.
 PIECE = 1 << 20
+#: Rows whose fingerprints a task holds together. They are larger than the texts, and Spark
+#: may pass thousands of rows at once.
+BATCH_ROWS = 256
 
 _BASE = 0x9E3779B97F4A7C15
 _ENTRY = np.dtype([("hash", ">u8"), ("position", ">u4")])
@@ -74,6 +77,13 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     return shared / (len(x) + len(y) - shared) if len(x) or len(y) else 1.0
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = BATCH_ROWS) -> Iterator[pa.RecordBatch]:
+    """The same rows, at most ``rows`` at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def fingerprint_texts(
     df: DataFrame,
     prints: Mapping[str, str],
@@ -92,7 +102,7 @@ def fingerprint_texts(
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last: dict[str | None, np.ndarray] = {}
-        for batch in batches:
+        for batch in small_batches(batches):
             out: dict[str, list] = {name: [] for name in [*prints, *alike]}
             for row in zip(*(batch.column(c) for c in texts)):
                 values = [x.as_py() for x in row]

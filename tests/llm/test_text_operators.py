@@ -157,6 +157,13 @@ def test_no_bucket_holds_all_surroundings_of_a_common_passage(spark, monkeypatch
     assert np.unique(around["key"], return_counts=True)[1].max(initial=0) <= 10
 
 
+def test_fingerprints_of_few_rows_are_held_together():
+    batch = pa.RecordBatch.from_pydict({"n": list(range(600))})
+    parts = list(fingerprints.small_batches(iter([batch, batch[:0]])))
+    assert max(part.num_rows for part in parts) <= fingerprints.BATCH_ROWS < 600
+    assert [n for part in parts for n in part["n"].to_pylist()] == list(range(600))
+
+
 @pytest.mark.parametrize("window", [fingerprints.WINDOW, 64])
 def test_fingerprints_choose_each_windows_rightmost_minimum(docs, window):
     text = "abab" * 60 + "".join(np.random.default_rng(2).choice(list("abc é"), 900))
