@@ -94,7 +94,7 @@ def find_holdout(df: DataFrame, p: float | str | Fraction, salt: str, value_col:
     rows = df.withColumn("stratum", stratum_of(F.col(value_col), cuts)).withColumn("_h", md5_order_key(salt, F.col(id_col)))
     bounds = {s: hash_bound(quota, sizes[s]) for s, quota in quotas.items()}
     for name, bound in (("first", _by_stratum(bounds, "")), ("all", F.lit(ABOVE_ALL))):
-        first = write_table(rows.where(F.col("_h") < bound).select(*columns, "stratum", "_h"), f"{folder}/{name}")
+        first = write_table(rows.where(F.col("_h") < bound).select(*columns, "stratum", "_h"), f"{folder}/{name}", mostly_distinct=(id_col, "_h"))
         base = first.withColumn("_bucket", F.conv(F.substring("_h", 1, bucket_digits(n_rows)), 16, 10).cast("long"))
         boundaries = boundary_buckets(base, quotas)
         if boundaries.keys() == quotas.keys():

@@ -24,13 +24,15 @@ from pyspark.sql import functions as F
 from rateflow.functions.columns import is_graded
 from rateflow.operators.joins import flag_unseen, lookup_join
 from rateflow.operators.split import separate_holdout, stratified_holdout
-from rateflow.sources.sinks import write_table
+from rateflow.sources.sinks import plain_columns, write_table
 
 OUTER_SALT = "outer:1:"
 INNER_SALT = "inner:1:"
 HOLDOUT_SHARE = "0.1"
 
 FACT_COLUMNS = ("rating_id", "user_id", "item_id", "rating", "ts")
+#: Nearly every rating has its own.
+DISTINCT_COLUMNS = ("rating_id", "ts")
 #: What the fits and scores need; titles stay with dev and validation.
 MODEL_COLUMNS = FACT_COLUMNS + ("genres",)
 
@@ -61,12 +63,12 @@ def write_parts(
     the user or item occurs in no kept row. ``finish`` is applied to the rows on their way."""
     stay, out = separate_holdout(df, p, salt)
     stay = finish(stay)
-    stored = write_table(stay, f"{path}/part={kept}")
+    stored = write_table(stay, f"{path}/part={kept}", mostly_distinct=DISTINCT_COLUMNS)
     out = flag_unseen(out, stored)
     unseen = F.col("cold_user") | F.col("cold_item")
     for part, rows in ((held, out.where(~unseen)), (cold, out.where(unseen))):
         rows = finish(rows.drop("cold_user", "cold_item"))
-        rows.write.mode("append" if part == kept else "overwrite").parquet(f"{path}/part={part}")
+        rows.write.mode("append" if part == kept else "overwrite").options(**plain_columns(DISTINCT_COLUMNS)).parquet(f"{path}/part={part}")
     schema = stay.withColumn("part", F.lit(kept)).schema
     return Split(df.sparkSession.read.schema(schema).parquet(path), kept, held)
 

@@ -2,6 +2,7 @@
 
 import math
 
+import pyarrow.parquet as pq
 import pytest
 from report_checks import duck, folder
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ import rateflow.operators.split as split
 from rateflow.functions.columns import is_graded
 from rateflow.operators.split import as_fraction, separate_holdout, stratified_holdout
 from rateflow.plans.model_reports import STRATIFIED_SPLIT_SQL
+from rateflow.plans.splits import split_validation
 from rateflow.sources.tables import read_ratings
 
 
@@ -105,3 +107,18 @@ def test_rows_of_one_repeated_id_are_held_out_together(spark):
     # The hash of 5 lies far behind the first quarter, where a tenth of as many different ids would be found.
     df = spark.createDataFrame([(5, 3.0)] * 1000, "rating_id BIGINT, rating DOUBLE")
     assert stratified_holdout(df).where("holdout").count() == 1000
+
+
+def test_only_repeating_columns_are_stored_with_a_dictionary(spark, tmp_path):
+    rows = [(i, i % 50, i % 20, 3.0, 10**9 + i) for i in range(2000)]
+    ratings = spark.createDataFrame(rows, "rating_id BIGINT, user_id BIGINT, item_id BIGINT, rating DOUBLE, ts BIGINT")
+    movies = spark.createDataFrame([(i, f"Film {i}", "Drama") for i in range(20)], "item_id BIGINT, title STRING, genres STRING")
+    assert split_validation(ratings, movies, str(tmp_path)).rows.count() == 2000
+    with_dictionary = set()
+    for file in tmp_path.glob("dev_validation/part=*/*.parquet"):
+        stored = pq.ParquetFile(file).metadata
+        for group in map(stored.row_group, range(stored.num_row_groups)):
+            columns = map(group.column, range(group.num_columns))
+            with_dictionary |= {c.path_in_schema for c in columns if c.has_dictionary_page}
+    assert {"user_id", "item_id", "title"} <= with_dictionary
+    assert not {"rating_id", "ts"} & with_dictionary
