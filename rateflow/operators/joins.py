@@ -11,7 +11,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -93,13 +93,16 @@ def distinct_keys(df: DataFrame, key: str) -> DataFrame:
     return df.select(key).where(F.col(key).isNotNull()).distinct()
 
 
-def seen_keys(training: DataFrame, key: str) -> DataFrame:
-    """``distinct_keys`` written once and measured: marked for broadcast when proven small.
+def seen_keys(training: DataFrame, key: str, known: DataFrame | None = None) -> DataFrame:
+    """``distinct_keys``, and those of ``known``, written once and measured: marked for broadcast when proven small.
 
     Larger keys stay a plain stored table, so that a join with them can be split where a
     popular key makes it uneven.
     """
-    keys = write_table(distinct_keys(training, key), new_work_dir(training.sparkSession, f"seen_{key}"))
+    keys = distinct_keys(training, key)
+    if known is not None:
+        keys = keys.union(known.select(key)).distinct()
+    keys = write_table(keys, new_work_dir(training.sparkSession, f"seen_{key}"))
     return F.broadcast(keys) if fits_broadcast(keys) else keys
 
 
@@ -117,15 +120,17 @@ def warm_rows(
 
 
 def flag_unseen(
-    scoring: DataFrame, training: DataFrame, keys: Sequence[str] = ("user_id", "item_id")
+    scoring: DataFrame, training: DataFrame, keys: Sequence[str] = ("user_id", "item_id"),
+    known: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Adds ``cold_<key>`` booleans: true when the row's key never occurs in ``training``.
 
-    Key names ``user_id``/``item_id`` give ``cold_user``/``cold_item``.
+    Key names ``user_id``/``item_id`` give ``cold_user``/``cold_item``. ``known`` may hold, for each
+    key, distinct values of further training rows.
     """
     out = scoring
     for key in keys:
-        seen = seen_keys(training, key).withColumnRenamed(key, "_seen")
+        seen = seen_keys(training, key, (known or {}).get(key)).withColumnRenamed(key, "_seen")
         flag = F.col("_seen").isNull()
         out = out.join(seen, F.col(key) == F.col("_seen"), "left").withColumn("cold_" + key.removesuffix("_id"), flag).drop("_seen")
     flags = [c for c in out.columns if c not in scoring.columns]

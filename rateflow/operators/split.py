@@ -68,6 +68,33 @@ def quantile_cuts(counts: DataFrame, probs: Sequence[float] = QUANTILE_PROBS) ->
     return tuple(sorted(set(float(q) for q in row["q"] or []))), int(row["n"] or 0)
 
 
+@dataclass
+class Strata:
+    """Cut points, and for each stratum how many rows it has and holds out."""
+
+    cuts: tuple[float, ...]
+    sizes: dict[int, int]
+    quotas: dict[int, int]
+
+    def bound(self) -> Column:
+        """A hash, by the row's stratum, below which all held-out rows lie, but for the rarest chance."""
+        return _by_stratum({s: hash_bound(quota, self.sizes[s]) for s, quota in self.quotas.items()}, "")
+
+    def widest_bound(self) -> str:
+        """The highest of these hashes."""
+        return max((hash_bound(quota, self.sizes[s]) for s, quota in self.quotas.items()), default=ABOVE_ALL)
+
+    def without_holdout(self, p: float | str | Fraction) -> Strata:
+        """The same strata without the rows held out, of which a share ``p`` is to be held out in turn."""
+        sizes = {s: n - self.quotas[s] for s, n in self.sizes.items() if n > self.quotas[s]}
+        return Strata(self.cuts, sizes, {s: math.ceil(n * as_fraction(p)) for s, n in sizes.items()})
+
+
+def held_out(last: dict[int, str]) -> Column:
+    """Whether a row with ``stratum`` and hash ``_h`` is held out, given the strata's last held-out hashes."""
+    return F.col("_h") <= _by_stratum(last, "")
+
+
 @dataclass
 class Holdout:
     """Rows with ``stratum`` and hash ``_h``, the stored ``first`` ones, and each stratum's last held-out hash."""
@@ -78,28 +105,41 @@ class Holdout:
 
     def label(self) -> Column:
         """Whether a row is held out."""
-        return F.col("_h") <= _by_stratum(self.last, "")
+        return held_out(self.last)
 
 
 def find_holdout(df: DataFrame, p: float | str | Fraction, salt: str, value_col: str, id_col: str, columns: Sequence[str]) -> Holdout:
     """The holdout of ``df``; ``columns`` are stored of the rows that may belong to it."""
-    frac = as_fraction(p)
     folder = new_work_dir(df.sparkSession, "holdout")
-    counts = df.groupBy(F.col(value_col).cast("double").alias("value")).agg(F.count(F.lit(1)).alias("n"))
-    counts = write_table(counts, f"{folder}/values")
-    cuts, n_rows = quantile_cuts(counts)
-    sizes = counts.groupBy(stratum_of(F.col("value"), cuts).alias("stratum")).agg(F.sum("n").alias("n")).collect()
-    sizes = {int(r["stratum"]): int(r["n"]) for r in sizes}
-    quotas = {s: math.ceil(n * frac) for s, n in sizes.items()}
-    rows = df.withColumn("stratum", stratum_of(F.col(value_col), cuts)).withColumn("_h", md5_order_key(salt, F.col(id_col)))
-    bounds = {s: hash_bound(quota, sizes[s]) for s, quota in quotas.items()}
-    for name, bound in (("first", _by_stratum(bounds, "")), ("all", F.lit(ABOVE_ALL))):
+    strata = find_strata(write_table(value_counts(df, value_col), f"{folder}/values"), p)
+    rows = df.withColumn("stratum", stratum_of(F.col(value_col), strata.cuts)).withColumn("_h", md5_order_key(salt, F.col(id_col)))
+    for name, bound in (("first", strata.bound()), ("all", F.lit(ABOVE_ALL))):
         first = write_table(rows.where(F.col("_h") < bound).select(*columns, "stratum", "_h"), f"{folder}/{name}", mostly_distinct=(id_col, "_h"))
-        base = first.withColumn("_bucket", F.conv(F.substring("_h", 1, bucket_digits(n_rows)), 16, 10).cast("long"))
-        boundaries = boundary_buckets(base, quotas)
-        if boundaries.keys() == quotas.keys():
+        last, enough = last_hashes(first, strata, id_col)
+        if enough:
             break
-    return Holdout(rows, first, boundary_last_hashes(base, boundaries, id_col))
+    return Holdout(rows, first, last)
+
+
+def value_counts(df: DataFrame, value_col: str = "rating") -> DataFrame:
+    """(value, n): the number of rows of each value."""
+    return df.groupBy(F.col(value_col).cast("double").alias("value")).agg(F.count(F.lit(1)).alias("n"))
+
+
+def find_strata(counts: DataFrame, p: float | str | Fraction) -> Strata:
+    """The strata of rows whose ``value_counts`` are given, when a share ``p`` is held out."""
+    cuts, _ = quantile_cuts(counts)
+    sizes = counts.groupBy(stratum_of(F.col("value"), cuts).alias("stratum")).agg(F.sum("n").alias("n")).collect()
+    sizes = {int(r["stratum"]): int(r["n"]) for r in sizes}
+    return Strata(cuts, sizes, {s: math.ceil(n * as_fraction(p)) for s, n in sizes.items()})
+
+
+def last_hashes(first: DataFrame, strata: Strata, id_col: str = "rating_id") -> tuple[dict[int, str], bool]:
+    """Each stratum's last held-out hash, found among its rows with the ``first`` hashes; false if these are too few."""
+    digits = bucket_digits(sum(strata.sizes.values()))
+    base = first.withColumn("_bucket", F.conv(F.substring("_h", 1, digits), 16, 10).cast("long"))
+    boundaries = boundary_buckets(base, strata.quotas)
+    return boundary_last_hashes(base, boundaries, id_col), boundaries.keys() == strata.quotas.keys()
 
 
 def hash_bound(quota: int, size: int) -> str:

@@ -28,7 +28,7 @@ from rateflow.operators.joins import lookup_join, warm_rows
 from rateflow.operators.ranking import top_k
 from rateflow.operators.split import stratified_holdout
 from rateflow.operators.tuning import LAMBDA_GRID, best_lambda, lambda_sweep
-from rateflow.plans.splits import Split, split_tuning, split_validation
+from rateflow.plans.splits import Split, split_ratings
 from rateflow.session import new_work_dir
 from rateflow.sources.sinks import write_table
 
@@ -51,13 +51,17 @@ class ModelRun:
         self.lambdas = lambdas
 
     # -- splits ---------------------------------------------------------------
+    @cached_property
+    def splits(self) -> tuple[Split, Split]:
+        return split_ratings(self.ratings, self.movies, f"{self.work_dir}/tables")
+
     @cached_property
     def outer(self) -> Split:
-        return split_validation(self.ratings, self.movies, f"{self.work_dir}/tables")
+        return self.splits[0]
 
     @cached_property
     def inner(self) -> Split:
-        return split_tuning(self.dev, f"{self.work_dir}/tables")
+        return self.splits[1]
 
     @property
     def dev(self) -> DataFrame:

@@ -11,8 +11,8 @@ import rateflow.operators.split as split
 from rateflow.functions.columns import is_graded
 from rateflow.operators.split import as_fraction, separate_holdout, stratified_holdout
 from rateflow.plans.model_reports import STRATIFIED_SPLIT_SQL
-from rateflow.plans.splits import split_validation
-from rateflow.sources.tables import read_ratings
+from rateflow.plans.splits import split_ratings, split_tuning, split_validation
+from rateflow.sources.tables import read_movies, read_ratings
 
 
 def labels(df):
@@ -122,3 +122,38 @@ def test_only_repeating_columns_are_stored_with_a_dictionary(spark, tmp_path):
             with_dictionary |= {c.path_in_schema for c in columns if c.has_dictionary_page}
     assert {"user_id", "item_id", "title"} <= with_dictionary
     assert not {"rating_id", "ts"} & with_dictionary
+
+
+def parts(split):
+    columns = ("rating_id", "stratum", "holdout", "part")
+    return sorted(tuple(r) for r in split.rows.select(*columns).collect())
+
+
+def test_both_splits_together_equal_one_after_the_other(spark, tmp_path):
+    ratings, movies = read_ratings(spark, folder("sf0.01")), read_movies(spark, folder("sf0.01"))
+    outer, inner = split_ratings(ratings, movies, f"{tmp_path}/together")
+    first = split_validation(ratings, movies, f"{tmp_path}/apart")
+    assert parts(outer) == parts(first)
+    assert parts(inner) == parts(split_tuning(first.part("dev"), f"{tmp_path}/apart"))
+    columns = sorted(first.part("dev").columns)
+    for part in ("dev", "validation"):
+        got, want = outer.part(part).select(columns), first.part(part).select(columns)
+        assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def test_each_rating_is_stored_in_one_part_only(spark, tmp_path):
+    ratings, movies = read_ratings(spark, folder("sf0.001")), read_movies(spark, folder("sf0.001"))
+    outer, _ = split_ratings(ratings, movies, str(tmp_path))
+    stored = sum(pq.ParquetFile(file).metadata.num_rows for file in tmp_path.glob("**/*.parquet"))
+    assert stored == outer.rows.count() == ratings.where(is_graded("rating")).count()
+
+
+def test_repeated_ids_are_split_alike_together_and_apart(spark, tmp_path):
+    # Either split would look for a tenth of as many different ids among the first hashes, where 5 is not.
+    rows = [(5, i % 7, i % 5, 3.0, i) for i in range(1000)] + [(i, i % 7, i % 5, 4.0, i) for i in range(10, 2000)]
+    ratings = spark.createDataFrame(rows, "rating_id BIGINT, user_id BIGINT, item_id BIGINT, rating DOUBLE, ts BIGINT")
+    movies = spark.createDataFrame([(i, f"Film {i}", "Drama") for i in range(5)], "item_id BIGINT, title STRING, genres STRING")
+    outer, inner = split_ratings(ratings, movies, f"{tmp_path}/together")
+    first = split_validation(ratings, movies, f"{tmp_path}/apart")
+    assert parts(outer) == parts(first)
+    assert parts(inner) == parts(split_tuning(first.part("dev"), f"{tmp_path}/apart"))
